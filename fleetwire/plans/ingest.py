@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import topics as TP
 from ..operators import messages as M
 from ..operators import windows as W
 from ..schemas import MESSAGE_COLUMNS
+from ..sources.archive import read_range
 from ..sources.tables import read_table
 
 # Filters shown by the routing report: every track, one region, everything.
@@ -107,20 +107,6 @@ def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup(_messages(spark, tables_dir))
 
 
-def read_range(messages: DataFrame, since, until) -> DataFrame:
-    """Messages with ``since <= received_at < until``; all eight columns.
-
-    On an archive partitioned by ``received_date`` the date bounds are added
-    too, so only the touched date folders are listed and read.
-    """
-    lo = F.lit(since).cast(T.TimestampType())
-    hi = F.lit(until).cast(T.TimestampType())
-    cond = (F.col("received_at") >= lo) & (F.col("received_at") < hi)
-    if "received_date" in messages.columns:
-        cond = cond & F.col("received_date").between(F.to_date(lo), F.to_date(hi))
-    return messages.filter(cond).select(*MESSAGE_COLUMNS)
-
-
 READ_SINCE = "2026-03-02 07:00:00"
 READ_UNTIL = "2026-03-02 09:00:00"
 
