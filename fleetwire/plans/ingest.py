@@ -11,6 +11,7 @@ from ..operators import windows as W
 from ..schemas import MESSAGE_COLUMNS
 from ..sources.archive import read_range
 from ..sources.tables import read_table
+from . import reference_sql as R
 
 # Filters shown by the routing report: every track, one region, everything.
 ROUTING_FILTERS = ("fleet/+/+/track", "fleet/r1/#", "#")
@@ -193,3 +194,28 @@ def parse_broker_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators.tracks import parse_broker_metrics as parse
 
     return parse(_messages(spark, tables_dir))
+
+
+_BATCH_END_US = f"({R.US.format('received_at')} // 5000000 + 1) * 5000000"
+
+REFERENCE_SQL = {
+    "decode_payloads": f"SELECT message_id, {R.LINE} AS line FROM messages",
+    "key_by_first_field": f"SELECT message_id, device_id FROM ({R.KEYED})",
+    "split_payload_fields": f"""
+        SELECT message_id, (pos - 1)::INTEGER AS pos, fields[pos] AS field
+        FROM ({R.KEYED}), unnest(range(1, len(fields) + 1)) AS t(pos)
+    """,
+    "topic_filter_match": f"""
+        SELECT 'fleet/+/+/track' AS filter, message_id, topic FROM messages WHERE {R.TRACK_TOPIC}
+        UNION ALL
+        SELECT 'fleet/r1/#', message_id, topic FROM messages
+        WHERE topic = 'fleet/r1' OR starts_with(topic, 'fleet/r1/')
+        UNION ALL
+        SELECT '#', message_id, topic FROM messages WHERE NOT starts_with(topic, '$')
+    """,
+    "assign_batches": f"""
+        SELECT message_id, {R.TS.format(R.US.format('received_at'))} AS received_at,
+               {R.TS.format(_BATCH_END_US)} AS batch_end
+        FROM messages
+    """,
+}
