@@ -115,7 +115,16 @@ def track_failure_reason(line: str | Column = "line") -> Column:
     ``bad_number`` (field 3 not an integer, or fields 5 to 10 not decimals).
     """
     ln = F.col(line) if isinstance(line, str) else line
-    fields = P.split_fields(ln)
+    return failure_reason_of_fields(P.split_fields(ln))
+
+
+def failure_reason_of_fields(fields: str | Column) -> Column:
+    """``track_failure_reason`` over an already split field array.
+
+    Splitting once into a column and passing it here keeps the split out of
+    every branch of the reason's ``CASE``.
+    """
+    fields = F.col(fields) if isinstance(fields, str) else fields
     ms = P.field(fields, 1)
     sensor = P.field(fields, 2)
     decimals_ok = F.lit(True)

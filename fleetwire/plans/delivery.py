@@ -10,6 +10,7 @@ from ..functions import payloads as P
 from ..functions import topics as TP
 from ..operators import tracks as TR
 from ..sources.tables import read_table
+from . import reference_sql as R
 
 # Send time used by the standard stamping jobs: 2026-03-02T12:00:00Z.
 SEND_AT = "2026-03-02 12:00:00"
@@ -178,3 +179,65 @@ def replay_roundtrip(outbox: DataFrame, at: Column) -> DataFrame:
 def replay_lines_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each queued track replay would arrive as a valid track record."""
     return replay_roundtrip(_outbox(spark, tables_dir), send_at())
+
+
+# Receipts with exact repeats removed, each with its status tie-break rank.
+_RANKED_LOG = """
+    SELECT *, CASE status WHEN 'success' THEN 3 WHEN 'timeout' THEN 2 WHEN 'failure' THEN 1 ELSE 0 END AS rk
+    FROM (SELECT DISTINCT * FROM delivery_log)
+"""
+_SEND_MS = "1772452800000"
+
+REFERENCE_SQL = {
+    "stamp_outbox_lines": f"SELECT message_id, replace(line, 'TIME', '{_SEND_MS}') AS line FROM outbox",
+    "encode_outbox_messages": f"""
+        SELECT message_id, topic, coalesce(qos, 0)::INTEGER AS qos,
+               encode(replace(line, 'TIME', '{_SEND_MS}')) AS payload
+        FROM outbox WHERE line IS NOT NULL
+    """,
+    "final_delivery_status": f"""
+        SELECT message_id, max(attempt)::INTEGER AS attempts, bool_or(status = 'success') AS delivered,
+               min(reported_at) FILTER (WHERE status = 'success') AS first_success_at,
+               first(status ORDER BY reported_at DESC, attempt DESC, rk DESC) AS final_status
+        FROM ({_RANKED_LOG}) GROUP BY message_id
+    """,
+    "retry_queue": f"""
+        WITH per AS (
+            SELECT message_id, count(DISTINCT attempt) AS tries, bool_or(status = 'success') AS delivered,
+                   first(status ORDER BY reported_at DESC, attempt DESC, rk DESC) AS last_status
+            FROM ({_RANKED_LOG}) GROUP BY message_id)
+        SELECT o.message_id, o.topic, coalesce(p.tries, 0)::INTEGER AS tries, p.last_status,
+               CASE WHEN coalesce(p.tries, 0) = 0 THEN 'never_tried' ELSE 'failed' END AS reason
+        FROM outbox o LEFT JOIN per p USING (message_id)
+        WHERE o.line IS NOT NULL AND o.line <> '' AND NOT coalesce(p.delivered, false)
+    """,
+    "delivery_outcomes_by_topic": """
+        WITH log AS (
+            SELECT *, CASE WHEN len(string_split(topic, '/')) >= 2
+                           THEN string_split(topic, '/')[1] || '/' || string_split(topic, '/')[2]
+                           ELSE topic END AS prefix
+            FROM (SELECT DISTINCT * FROM delivery_log))
+        SELECT prefix, count(DISTINCT (message_id, attempt)) AS tries,
+               count(*) FILTER (WHERE status = 'success') AS n_success,
+               count(*) FILTER (WHERE status = 'failure') AS n_failure,
+               count(*) FILTER (WHERE status = 'timeout') AS n_timeout,
+               (count(*) FILTER (WHERE status IN ('failure', 'timeout')))::DOUBLE
+                 / count(*) FILTER (WHERE status IN ('success', 'failure', 'timeout')) AS failure_share
+        FROM log GROUP BY prefix
+    """,
+    "publish_latency": """
+        WITH ok AS (
+            SELECT message_id, min(reported_at) AS first_success_at
+            FROM delivery_log WHERE status = 'success' GROUP BY message_id)
+        SELECT o.message_id, o.created_at, ok.first_success_at,
+               trunc((epoch_us(ok.first_success_at) - epoch_us(o.created_at)) / 1000)::BIGINT AS latency_ms
+        FROM outbox o JOIN ok USING (message_id)
+    """,
+    "orphan_receipts": """
+        SELECT message_id, count(*) AS n_rows, min(reported_at) AS first_reported_at,
+               max(reported_at) AS last_reported_at
+        FROM (SELECT DISTINCT * FROM delivery_log)
+        WHERE message_id NOT IN (SELECT message_id FROM outbox)
+        GROUP BY message_id
+    """,
+}
