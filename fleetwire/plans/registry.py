@@ -10,6 +10,7 @@ from ..functions import topics as TP
 from ..operators import messages as M
 from ..operators import tracks as TR
 from ..sources.tables import read_table
+from . import reference_sql as R
 
 SILENCE_MINUTES = 30
 
@@ -144,3 +145,57 @@ def firmware_invalid_track_rates(spark: SparkSession, tables_dir: str) -> DataFr
         .agg(F.sum("_tracks").alias("tracks"), F.sum("_invalid").alias("invalid"))
         .withColumn("invalid_share", F.col("invalid") / F.col("tracks"))
     )
+
+
+# Fleet messages with a field, keyed by the raw key and the cleaned device id.
+_CLEAN_SQL = f"SELECT *, device_id AS raw_key, {R.CLEAN.format('device_id')} AS dev FROM ({R.KEYED_FLEET.format(R.FLEET_TOPIC)})"
+_FLEET_NAME_SQL = "lower(trim(d.fleet))"
+
+REFERENCE_SQL = {
+    "normalize_device_ids": f"""
+        SELECT m.message_id, m.raw_key, m.dev AS device_id, d.device_id IS NOT NULL AS registered
+        FROM ({_CLEAN_SQL}) m LEFT JOIN devices d ON d.device_id = m.dev
+    """,
+    "unknown_device_messages": f"""
+        SELECT device_id AS device_key, count(*) AS n, min(received_at) AS first_seen, max(received_at) AS last_seen
+        FROM ({R.KEYED_FLEET.format(R.FLEET_TOPIC)})
+        WHERE device_id NOT IN (SELECT device_id FROM devices)
+        GROUP BY device_id
+    """,
+    "enrich_tracks_with_devices": f"""
+        SELECT m.message_id, m.dev AS device_id, make_timestamp(fields[2]::BIGINT * 1000) AS track_time,
+               d.device_id IS NOT NULL AS registered, d.region, {_FLEET_NAME_SQL} AS fleet, d.model, d.firmware
+        FROM ({_CLEAN_SQL}) m LEFT JOIN devices d ON d.device_id = m.dev
+        WHERE {R.TRACK_TOPIC} AND {R.VALID_TRACK}
+    """,
+    "retired_device_traffic": f"""
+        SELECT d.device_id, d.retired_at, count(*) AS n, max(m.received_at) AS last_received_at
+        FROM ({_CLEAN_SQL}) m JOIN devices d ON d.device_id = m.dev
+        WHERE d.retired_at IS NOT NULL AND m.received_at >= d.retired_at
+        GROUP BY d.device_id, d.retired_at
+    """,
+    "silent_devices": f"""
+        WITH seen AS (SELECT dev, max(received_at) AS last_seen FROM ({_CLEAN_SQL}) GROUP BY dev)
+        SELECT d.device_id, s.last_seen
+        FROM devices d LEFT JOIN seen s ON s.dev = d.device_id
+        WHERE d.retired_at IS NULL
+          AND (s.last_seen IS NULL
+               OR s.last_seen < (SELECT max(received_at) - INTERVAL 30 MINUTES FROM messages))
+    """,
+    "fleet_activity_per_hour": f"""
+        SELECT coalesce({_FLEET_NAME_SQL}, 'unassigned') AS fleet,
+               {R.TS.format(R.US.format("date_trunc('hour', m.received_at)"))} AS hour,
+               count(*) AS n, count(DISTINCT m.dev) AS devices
+        FROM ({_CLEAN_SQL}) m JOIN devices d ON d.device_id = m.dev
+        GROUP BY ALL
+    """,
+    "firmware_invalid_track_rates": f"""
+        WITH t AS (
+            SELECT DISTINCT message_id, string_split(topic, '/')[3] AS dev, {R.VALID_TRACK} AS ok
+            FROM ({R.KEYED}) WHERE {R.TRACK_TOPIC})
+        SELECT d.firmware, count(*) AS tracks, count(*) FILTER (WHERE NOT t.ok) AS invalid,
+               (count(*) FILTER (WHERE NOT t.ok))::DOUBLE / count(*) AS invalid_share
+        FROM t JOIN devices d ON d.device_id = t.dev
+        GROUP BY d.firmware
+    """,
+}
