@@ -180,3 +180,35 @@ def shape_key(topic: str | Column, shape: str) -> Column:
     key = F.array(*[F.get(levels, i) for i, m in enumerate(fixed) if m == "L"]) \
         if any(m == "L" for m in fixed) else F.array().cast(T.ArrayType(T.StringType()))
     return F.when(depth_ok, key)
+
+
+# ---------------------------------------------------------------------------
+# Plain Python forms, for connector code that routes one message at a time
+
+
+def topic_matches_filter(topic: str, topic_filter: str) -> bool:
+    """Does one topic string match one valid filter (the same rules as above)?"""
+    f_levels = validate_filter(topic_filter).split("/")
+    t_levels = topic.split("/")
+    if f_levels[0] in ("+", "#") and topic.startswith("$"):
+        return False
+    for i, lv in enumerate(f_levels):
+        if lv == "#":
+            return True
+        if i >= len(t_levels) or (lv != "+" and lv != t_levels[i]):
+            return False
+    return len(t_levels) == len(f_levels)
+
+
+def filters_overlap(a: str, b: str) -> bool:
+    """Could some topic match both valid filters?"""
+    la, lb = validate_filter(a).split("/"), validate_filter(b).split("/")
+    for x, y in zip(la, lb):
+        if "#" in (x, y):
+            return True
+        if x != y and "+" not in (x, y):
+            return False
+    if len(la) == len(lb):
+        return True
+    longer = la if len(la) > len(lb) else lb
+    return longer[min(len(la), len(lb))] == "#"

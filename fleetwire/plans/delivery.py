@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from ..functions import payloads as P
 from ..functions import topics as TP
 from ..operators import tracks as TR
+from ..session import new_run_dir
+from ..sources import archive as A
+from ..sources import broker as B
+from ..sources.spool import SpoolClient, read_sent
 from ..sources.tables import read_table
 from . import reference_sql as R
 
@@ -181,6 +185,60 @@ def replay_lines_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_roundtrip(_outbox(spark, tables_dir), send_at())
 
 
+
+# Session settings naming the broker the publishing jobs send to. Without a
+# client setting the jobs make a dry run into a spool folder under the
+# shared work folder.
+BROKER_CLIENT_KEY = "spark.fleetwire.broker.client"
+BROKER_OPTION_KEYS = {
+    "endpoint": "spark.fleetwire.broker.endpoint",
+    "cert_file": "spark.fleetwire.broker.certFile",
+    "key_file": "spark.fleetwire.broker.keyFile",
+}
+
+
+def broker_settings(spark: SparkSession, job: str) -> tuple[object, dict, str | None]:
+    """``(client, options, spool)`` for a publishing job: the configured
+    client (an import path) and its connection options, or the spool client
+    on a fresh spool folder, whose path is returned as ``spool``."""
+    client = spark.conf.get(BROKER_CLIENT_KEY, None)
+    if client:
+        options = {k: spark.conf.get(key, None) for k, key in BROKER_OPTION_KEYS.items()}
+        return client, options, None
+    spool = new_run_dir(spark, f"{job}_spool")
+    return SpoolClient, {"spool": spool}, spool
+
+
+def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send every queued line, stamped and encoded, to its topic; the job
+    fails if any send fails. The result is what the broker was sent when it
+    is a spool, else the messages as published."""
+    messages = encode_messages(_outbox(spark, tables_dir), send_at())
+    client, options, spool = broker_settings(spark, "publish_outbox")
+    B.publish(messages, client, **options)
+    if spool is None:
+        return messages
+    return read_sent(spark, spool).select("message_id", "topic", "qos", "payload")
+
+
+def publish_with_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send every queued line and keep one receipt per message (success,
+    failure or timeout with its time), written once and read back."""
+    messages = encode_messages(_outbox(spark, tables_dir), send_at())
+    client, options, _ = broker_settings(spark, "publish_with_receipts")
+    run = new_run_dir(spark, "publish_with_receipts")
+    return B.publish_receipts(messages, f"{run}/receipts", client, **options)
+
+
+def land_subscriptions(
+    spark: SparkSession, topics: list[str], client, options: dict, archive: str, checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Start a stream that subscribes to ``topics`` and lands every received
+    message once in the archive at ``archive``; returns the query."""
+    return A.land_messages(B.subscribe(spark, topics, client, **options), archive, checkpoint, trigger)
+
+
 # Receipts with exact repeats removed, each with its status tie-break rank.
 _RANKED_LOG = """
     SELECT *, CASE status WHEN 'success' THEN 3 WHEN 'timeout' THEN 2 WHEN 'failure' THEN 1 ELSE 0 END AS rk
@@ -195,6 +253,11 @@ REFERENCE_SQL = {
                encode(replace(line, 'TIME', '{_SEND_MS}')) AS payload
         FROM outbox WHERE line IS NOT NULL
     """,
+    "publish_outbox": f"""
+        SELECT message_id, topic, coalesce(qos, 0)::INTEGER AS qos,
+               encode(replace(line, 'TIME', '{_SEND_MS}')) AS payload
+        FROM outbox WHERE line IS NOT NULL
+    """,
     "final_delivery_status": f"""
         SELECT message_id, max(attempt)::INTEGER AS attempts, bool_or(status = 'success') AS delivered,
                min(reported_at) FILTER (WHERE status = 'success') AS first_success_at,
