@@ -218,4 +218,21 @@ REFERENCE_SQL = {
                {R.TS.format(_BATCH_END_US)} AS batch_end
         FROM messages
     """,
+    "read_messages_range": """
+        SELECT * FROM messages
+        WHERE received_at >= TIMESTAMPTZ '2026-03-02 07:00:00+00'
+          AND received_at < TIMESTAMPTZ '2026-03-02 09:00:00+00'
+    """,
+    "topic_level_rollup": """
+        SELECT (2 - grouping(level1) - grouping(level2))::INTEGER AS depth, level1, level2, count(*) AS n
+        FROM (SELECT string_split(topic, '/')[1] AS level1,
+                     CASE WHEN len(string_split(topic, '/')) >= 2 THEN string_split(topic, '/')[2] END AS level2
+              FROM messages)
+        GROUP BY GROUPING SETS ((level1, level2), (level1), ())
+    """,
+    "receiver_load": f"""
+        SELECT received_by, {R.TS.format(f"({R.US.format('received_at')} // 300000000 + 1) * 300000000")} AS window_end,
+               count(*) AS n, sum(octet_length(payload))::BIGINT AS bytes
+        FROM messages GROUP BY ALL
+    """,
 }

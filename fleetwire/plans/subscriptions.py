@@ -42,3 +42,34 @@ def client_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.join(per_client, "client_id", "left").select(
         "client_id", "filters", F.coalesce("_n", F.lit(0)).cast("long").alias("n")
     )
+
+
+# Each subscription with the reason its filter is rejected (null if valid),
+# level by level: empty filter, a misplaced '#', a '+' sharing a level.
+_VALIDATED_SQL = """
+    SELECT subscription_id, client_id, topic_filter, reason IS NULL AS is_valid, reason FROM (
+        SELECT *, CASE
+            WHEN topic_filter = '' THEN 'empty_filter'
+            WHEN list_bool_or(list_transform(lv, lambda x, i: contains(x, '#') AND (x <> '#' OR i <> len(lv))))
+                THEN 'hash_misplaced'
+            WHEN list_bool_or(list_transform(lv, lambda x: contains(x, '+') AND x <> '+')) THEN 'plus_in_level'
+            END AS reason
+        FROM (SELECT *, string_split(topic_filter, '/') AS lv FROM subscriptions))
+"""
+# Does topic levels ``tl`` match filter levels ``fl``, level by level?
+_MATCH_SQL = """
+    (CASE WHEN fl[-1] = '#' THEN len(tl) >= len(fl) - 1 ELSE len(tl) = len(fl) END)
+    AND coalesce(list_bool_and(list_transform(fl, lambda x, i: x = '#' OR x = '+' OR x = tl[i])), true)
+    AND NOT (fl[1] IN ('+', '#') AND starts_with(topic, '$'))
+"""
+
+REFERENCE_SQL = {
+    "validate_topic_filters": _VALIDATED_SQL,
+    "subscription_message_counts": f"""
+        SELECT subscription_id, client_id, topic_filter,
+               coalesce(sum(CASE WHEN {_MATCH_SQL} THEN n END), 0)::BIGINT AS n
+        FROM (SELECT *, string_split(topic_filter, '/') AS fl FROM ({_VALIDATED_SQL}) WHERE is_valid)
+        CROSS JOIN (SELECT topic, string_split(topic, '/') AS tl, count(*) AS n FROM messages GROUP BY topic)
+        GROUP BY ALL
+    """,
+}
