@@ -235,4 +235,18 @@ REFERENCE_SQL = {
                count(*) AS n, sum(octet_length(payload))::BIGINT AS bytes
         FROM messages GROUP BY ALL
     """,
+    "retained_topic_state": """
+        SELECT topic, message_id, payload, received_at FROM (
+            SELECT *, row_number() OVER (PARTITION BY topic ORDER BY received_at DESC, message_id DESC) AS rn
+            FROM messages WHERE retained)
+        WHERE rn = 1 AND octet_length(payload) > 0
+    """,
+    "dedup_messages": """
+        WITH u AS (SELECT DISTINCT * FROM messages)
+        SELECT * FROM u AS a
+        WHERE NOT (a.dup AND EXISTS (
+            SELECT 1 FROM u AS b
+            WHERE NOT b.dup AND b.topic = a.topic AND b.payload = a.payload
+              AND epoch_us(a.received_at) - epoch_us(b.received_at) BETWEEN 0 AND 60000000))
+    """,
 }

@@ -72,4 +72,12 @@ REFERENCE_SQL = {
         CROSS JOIN (SELECT topic, string_split(topic, '/') AS tl, count(*) AS n FROM messages GROUP BY topic)
         GROUP BY ALL
     """,
+    "client_delivery_counts": f"""
+        WITH v AS (SELECT *, string_split(topic_filter, '/') AS fl FROM ({_VALIDATED_SQL}) WHERE is_valid),
+             m AS (SELECT DISTINCT message_id, topic, string_split(topic, '/') AS tl FROM messages)
+        SELECT f.client_id, f.filters, coalesce(h.n, 0)::BIGINT AS n
+        FROM (SELECT client_id, count(*) AS filters FROM v GROUP BY client_id) AS f
+        LEFT JOIN (SELECT client_id, count(DISTINCT message_id) AS n FROM v JOIN m ON {_MATCH_SQL}
+                   GROUP BY client_id) AS h USING (client_id)
+    """,
 }
