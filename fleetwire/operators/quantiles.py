@@ -15,13 +15,21 @@ create a hot task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def rank_of(fraction: float) -> Column:
-    """Rank ``ceil(fraction * n)`` (at least 1), given a column ``_n``."""
-    return F.greatest(F.lit(1), F.ceil(F.lit(fraction) * F.col("_n"))).cast("long")
+    """Rank ``ceil(fraction * n)`` (at least 1), given a column ``_n``.
+
+    The fraction is taken as an exact ratio and the ceiling is computed in
+    integers, so no rounding error can move the rank at any ``n``.
+    """
+    ratio = Fraction(str(fraction)).limit_denominator(1_000_000)
+    num, den = ratio.numerator, ratio.denominator
+    return F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {num} + {den - 1}) div {den}"))
 
 
 def values_at_ranks(

@@ -11,6 +11,7 @@ from ..operators import quantiles as Q
 from ..operators import sequences as S
 from ..operators import tracks as TR
 from ..sources.tables import read_table
+from . import reference_sql as R
 
 SKEW_LIMIT_MS = 60_000
 BUFFERED_MS = 60_000
@@ -126,3 +127,23 @@ def late_rows(messages: DataFrame, lateness_s: int = 300) -> DataFrame:
 def late_rows_behind_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed messages a count with a five-minute lateness allowance would drop."""
     return late_rows(read_table(spark, tables_dir, "messages"))
+
+
+# Distinct valid track messages with their latency in ms, ranked per device.
+_RANKED_LATENCY_SQL = f"""
+    SELECT device_id, lat, row_number() OVER (PARTITION BY device_id ORDER BY lat) AS rk,
+           count(*) OVER (PARTITION BY device_id) AS n
+    FROM (SELECT DISTINCT message_id, device_id,
+                 {R.US.format('received_at')} // 1000 - try_cast(fields[2] AS BIGINT) AS lat
+          FROM ({R.tracks(R.TRACK_TOPIC)}) WHERE ok)
+"""
+_MEDIANS_SQL = f"""
+    SELECT device_id, n, max(lat) FILTER (WHERE rk = (n + 1) // 2) AS median_ms,
+           max(lat) FILTER (WHERE rk = (95 * n + 99) // 100) AS p95_ms, max(lat) AS max_ms
+    FROM ({_RANKED_LATENCY_SQL}) GROUP BY device_id, n
+"""
+
+REFERENCE_SQL = {
+    "arrival_latency_per_device": _MEDIANS_SQL,
+    "clock_skew_devices": f"SELECT device_id, n, median_ms FROM ({_MEDIANS_SQL}) WHERE abs(median_ms) > 60000",
+}
