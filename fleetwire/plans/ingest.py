@@ -249,4 +249,14 @@ REFERENCE_SQL = {
             WHERE NOT b.dup AND b.topic = a.topic AND b.payload = a.payload
               AND epoch_us(a.received_at) - epoch_us(b.received_at) BETWEEN 0 AND 60000000))
     """,
+    "message_size_by_kind": """
+        SELECT kind, count(*) AS n, sum(b)::BIGINT AS total_bytes, min(b)::INTEGER AS min_bytes,
+               max(b)::INTEGER AS max_bytes, avg(b) AS mean_bytes
+        FROM (SELECT CASE WHEN len(string_split(topic, '/')) = 4 AND string_split(topic, '/')[1] = 'fleet'
+                          THEN string_split(topic, '/')[4]
+                          WHEN starts_with(topic, '$SYS/') THEN 'sys' ELSE 'other' END AS kind,
+                     octet_length(payload) AS b
+              FROM messages)
+        GROUP BY kind
+    """,
 }

@@ -146,4 +146,10 @@ _MEDIANS_SQL = f"""
 REFERENCE_SQL = {
     "arrival_latency_per_device": _MEDIANS_SQL,
     "clock_skew_devices": f"SELECT device_id, n, median_ms FROM ({_MEDIANS_SQL}) WHERE abs(median_ms) > 60000",
+    "buffered_messages": f"""
+        SELECT device_id, count(*) AS n_buffered, max(lat - median_ms) AS max_delay_ms
+        FROM ({_RANKED_LATENCY_SQL}) JOIN ({_MEDIANS_SQL}) USING (device_id)
+        WHERE lat - median_ms > 60000
+        GROUP BY device_id
+    """,
 }
