@@ -303,4 +303,12 @@ REFERENCE_SQL = {
         WHERE message_id NOT IN (SELECT message_id FROM outbox)
         GROUP BY message_id
     """,
+    "replay_lines_roundtrip": f"""
+        SELECT message_id, ok AS is_valid, fields[1] AS device_id,
+               CASE WHEN ok THEN make_timestamp(try_cast(fields[2] AS BIGINT) * 1000) END AS track_time
+        FROM (SELECT *, {R.VALID_TRACK} AS ok FROM (
+                  SELECT *, {R.FIELDS} AS fields FROM (
+                      SELECT message_id, replace(line, 'TIME', '{_SEND_MS}') AS line FROM outbox
+                      WHERE regexp_full_match(topic, 'fleet/[^/]*/[^/]*/replay') AND line IS NOT NULL)))
+    """,
 }

@@ -259,4 +259,9 @@ REFERENCE_SQL = {
               FROM messages)
         GROUP BY kind
     """,
+    "parse_broker_metrics": f"""
+        SELECT message_id, substr(topic, 6) AS metric, received_at,
+               CASE WHEN regexp_full_match(line, '{R.INT_RE}', 's') THEN try_cast(line AS BIGINT) END AS value
+        FROM (SELECT *, {R.LINE} AS line FROM messages WHERE starts_with(topic, '$SYS/'))
+    """,
 }
