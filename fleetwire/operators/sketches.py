@@ -20,8 +20,16 @@ THETA_LG_NOM_ENTRIES = 12
 
 
 def approx_distinct(df: DataFrame, group: Column | str, value: str, out: str) -> DataFrame:
-    """Estimated distinct ``value`` count per ``group`` from a theta sketch."""
-    sketch = F.theta_sketch_agg(F.col(value), THETA_LG_NOM_ENTRIES)
+    """Estimated distinct ``value`` count per ``group`` from a theta sketch.
+
+    The sketch skips empty strings, so string values are prefixed with one
+    fixed character first; the mapping is one-to-one, so the empty string
+    counts as a value like any other. Nulls are not counted.
+    """
+    v = F.col(value)
+    if isinstance(df.schema[value].dataType, T.StringType):
+        v = F.concat(F.lit("k"), v)
+    sketch = F.theta_sketch_agg(v, THETA_LG_NOM_ENTRIES)
     return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("long").alias(out))
 
 
