@@ -152,4 +152,13 @@ REFERENCE_SQL = {
         WHERE lat - median_ms > 60000
         GROUP BY device_id
     """,
+    "late_rows_behind_watermark": """
+        SELECT message_id, topic, received_at, make_timestamp(seen - 300000000) AS watermark,
+               (seen - 300000000 - t) / 1e6 AS behind_seconds
+        FROM (SELECT message_id, topic, received_at, epoch_us(received_at) AS t,
+                     max(epoch_us(received_at)) OVER (ORDER BY message_id
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+              FROM (SELECT DISTINCT message_id, topic, received_at FROM messages))
+        WHERE seen IS NOT NULL AND t < seen - 300000000
+    """,
 }
