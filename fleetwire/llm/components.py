@@ -8,9 +8,11 @@ link table never grows, and long chains shrink by halves, so a few rounds do.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwire._workers import ship_by_value
 from fleetwire.llm.rows import stored
 
 
@@ -42,3 +44,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest label reachable from each node once the links a-b are added."""
+    while True:
+        low = np.minimum(labels[a], labels[b])
+        after = labels.copy()
+        for side in (a, b):
+            np.minimum.at(after, labels[side], low)
+            np.minimum.at(after, side, low)
+        after = after[after]
+        if (after == labels).all():
+            return labels
+        labels = after
+
+
+ship_by_value(__name__)

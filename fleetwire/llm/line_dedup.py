@@ -136,13 +136,18 @@ def line_keep_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> Da
     )
     columns = ["id", "body", "line"]
     dropped = marked.where(F.col("kind") == DROPPED).select(columns).unionAll(opened.select(columns))
+    return keep_bitmaps(dropped)
+
+
+def keep_bitmaps(dropped: DataFrame) -> DataFrame:
+    """``id``, ``body`` and ``keep`` from the numbers (``line``) of all dropped lines."""
     per_document = dropped.groupBy("id", "body").agg(F.collect_list("line").alias("lines"))
     return per_document.select("id", "body", _bitmap("lines").alias("keep"))
 
 
-def _filtered(docs: DataFrame, min_key_chars: int) -> DataFrame:
-    rows = join_by_row(packed(docs), line_keep_bitmaps(docs, min_key_chars))
-    return rows.select("row", _keep_lines("row.text", "keep").alias("kept"))
+def without_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, and ``kept``: its text, lines and dropped lines."""
+    return join_by_row(packed(docs), bitmaps).select("row", _keep_lines("row.text", "keep").alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> DataFrame:
@@ -150,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) ->
 
     A text whose lines are all repeats becomes the empty string.
     """
-    rows = _filtered(docs, min_key_chars)
+    rows = without_lines(docs, line_keep_bitmaps(docs, min_key_chars))
     return rows.select(
         *(F.col("kept.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
     )
@@ -162,7 +167,8 @@ def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     A line's key is the line without surrounding white space and with A-Z in
     lower case. A missing text counts as one empty line.
     """
-    rows = _filtered(read_table(spark, tables_dir, "documents"), MIN_KEY_CHARS)
+    docs = read_table(spark, tables_dir, "documents")
+    rows = without_lines(docs, line_keep_bitmaps(docs))
     return rows.select(
         "row.doc_id",
         "kept.n_lines",

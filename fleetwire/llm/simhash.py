@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwire._workers import ship_by_value
-from fleetwire.llm.components import connected_components
+from fleetwire.llm.components import connected_components, merge_labels
 from fleetwire.llm.rows import join_by_row, keyed, packed, stored
 from fleetwire.sources.tables import read_table
 
@@ -118,20 +118,6 @@ class GrayTree:
         return who, node
 
 
-def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest label reachable from each node once the links a-b are added."""
-    while True:
-        low = np.minimum(labels[a], labels[b])
-        after = labels.copy()
-        for side in (a, b):
-            np.minimum.at(after, labels[side], low)
-            np.minimum.at(after, side, low)
-        after = after[after]
-        if (after == labels).all():
-            return labels
-        labels = after
-
-
 def _forest(bits: np.ndarray, cells: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (as fingerprints) that join what lies within ``limit`` bits in a cell."""
     order = np.lexsort((gray_rank(bits), cells))
