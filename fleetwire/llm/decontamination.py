@@ -25,17 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwire._workers import ship_by_value
+from fleetwire.llm import membership
 from fleetwire.llm.rows import join_by_row, keyed, packed, stored
 from fleetwire.sources.tables import read_table
 
 #: Words in a benchmark window, and words in the grams that fingerprint it.
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-#: Bits of the fingerprint filter (2 MiB).
-FILTER_BITS = 1 << 24
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32()), ("g1", pa.int64()), ("g2", pa.int64())]))
-_BITS_PER_ROW = 32768  # what bitmap_construct_agg packs into one row
 _TO_WORDS = bytes(
     ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256)
 )
@@ -79,7 +77,7 @@ def _benchmark_windows(window: int, gram: int):
                         {
                             "item": item,
                             "n": np.int32(size),
-                            "bit": (prints % np.uint64(FILTER_BITS)).astype(np.int64),
+                            "bit": (prints % np.uint64(membership.SIZE)).astype(np.int64),
                             "g1": g1.view(np.int64),
                             "g2": g2.view(np.int64),
                         }
@@ -101,8 +99,8 @@ def _candidates(sizes: list[int], gram: int, bits: bytes):
                 found = []
                 for size in sizes:
                     prints, g1, g2 = _windows(words, size, gram)
-                    bit = prints % np.uint64(FILTER_BITS)
-                    at = np.flatnonzero((known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                    bit = prints % np.uint64(membership.SIZE)
+                    at = np.flatnonzero(membership.found(known, bit))
                     found += zip(at.tolist(), repeat(size), g1[at].view(np.int64).tolist(), g2[at].view(np.int64).tolist())
                 spans.append([dict(zip(("start", "n", "g1", "g2"), span)) for span in found])
             yield pa.RecordBatch.from_arrays(
@@ -113,19 +111,6 @@ def _candidates(sizes: list[int], gram: int, bits: bytes):
     return run
 
 
-def _fingerprint_filter(windows: DataFrame) -> bytes:
-    """All fingerprints of the benchmark in FILTER_BITS bits."""
-    position = F.col("bit") + 1  # the built-in functions count from 1
-    rows = (
-        windows.groupBy(F.bitmap_bucket_number(position).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
-        .collect()
-    )
-    parts = {r["bucket"]: bytes(r["bits"]) for r in rows}
-    empty = bytes(_BITS_PER_ROW // 8)
-    return b"".join(parts.get(i + 1, empty) for i in range(FILTER_BITS // _BITS_PER_ROW))
-
-
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
@@ -145,7 +130,7 @@ def benchmark_hits(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     read = stored(
         keyed(docs).mapInArrow(
-            _candidates(sizes, gram, _fingerprint_filter(windows)),
+            _candidates(sizes, gram, membership.bitmap(windows, "bit")),
             f"id {id_type}, body bigint, n_words bigint, "
             "spans array<struct<start: int, n: int, g1: bigint, g2: bigint>>",
         ),
