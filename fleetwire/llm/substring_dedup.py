@@ -11,7 +11,8 @@ per hundred bytes:
 2. The span of an anchor is the text that all its windows cover. A span that occurs
    twice settles all of them as repeated.
 3. Only where a core recurs in different spans, at the ends of a repeated passage,
-   are windows compared one by one, one span of each kind.
+   is one span of each kind cut into shorter ranges of windows, which are judged the
+   same way, and in the end into single windows.
 
 Counts combine before each shuffle, so a passage found in a third of all documents is
 no larger in one task than any other.
@@ -35,6 +36,8 @@ from fleetwire.sources.tables import read_table
 
 #: Length of a repeated string, in bytes.
 MIN_BYTES = 400
+#: Windows in a range, each time that undecided ranges are cut.
+STEPS = (14, 1)
 #: Bytes of the grams that anchors are chosen by.
 GRAM_BYTES = 12
 
@@ -81,10 +84,10 @@ def _sliding_minimum(values: np.ndarray, width: int, n: int) -> np.ndarray:
 
 
 def anchored_windows(data: bytes, size: int) -> tuple[np.ndarray, ...]:
-    """First and last window start, core hash and span hash of every anchor."""
+    """First and last window start, position, core hash and span hash of every anchor."""
     n, reach = len(data) - size + 1, size // 2
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return (np.zeros(0, dtype=np.int64),) * 5
     text = HashedText(data)
     gram = min(GRAM_BYTES, size - reach + 1)
     at = np.arange(n + reach - 1)
@@ -93,46 +96,76 @@ def anchored_windows(data: bytes, size: int) -> tuple[np.ndarray, ...]:
     last = np.append(np.flatnonzero(np.diff(anchors)), n - 1)
     first = np.append(0, last[:-1] + 1)
     own = anchors[last]
-    spans = text.hashes(first, last + size) + ((last - first) * 65536 + own - first).astype(np.uint64)
-    return first, last, text.hashes(own, own + size - reach + 1).view(np.int64), spans.view(np.int64)
+    cores = text.hashes(own, own + size - reach + 1)
+    return first, last, own, cores.view(np.int64), _span_hashes(text, first, last, own, size)
+
+
+def _span_hashes(text: HashedText, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the text that a range of windows covers and of its place at the anchor."""
+    place = ((last - first) * 65536 + anchor - first).astype(np.uint64)
+    return (text.hashes(first, last + size) + place).view(np.int64)
+
+
+_RANGE = ("first", "last", "anchor", "parent", "core", "span")
+
+
+def _ranges(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row per range of windows, from the ranges of each row of ``batch``."""
+    rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0)] * len(_RANGE)
+    arrays = [pa.array(c.astype(np.int32 if i < 3 else np.int64)) for i, c in enumerate(columns)]
+    return pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("body").take(rows), *arrays], ["id", "body", *_RANGE])
 
 
 def _anchors(size: int):
+    def of_text(text: str) -> tuple[np.ndarray, ...]:
+        first, last, anchor, core, span = anchored_windows(text.encode(), size)
+        return first, last, anchor, np.zeros(len(core), dtype=np.int64), core, span
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchored_windows(t.encode(), size) for t in batch.column("text").to_pylist()]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, dtype=np.int64)] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("body").take(rows)]
-                + [pa.array(c.astype(kind)) for c, kind in zip(columns, (np.int32, np.int32, np.int64, np.int64))],
-                ["id", "body", "first", "last", "core", "span"],
-            )
+            yield _ranges(batch, [of_text(t) for t in batch.column("text").to_pylist()])
 
     return run
 
 
-def _single_windows(size: int):
-    """One row per window of the spans that a text is asked for."""
+def _cut_ranges(size: int, step: int):
+    """Cut ranges where the distance to their anchor is a multiple of ``step``."""
+
+    def of_text(text: str, asked: list[dict]) -> tuple[np.ndarray, ...]:
+        hashed = HashedText(text.encode())
+        first, last, anchor, parent = (np.array([a[c] for a in asked], dtype=np.int64) for c in ("first", "last", "anchor", "core"))
+        near, far = (anchor - last) // step, (anchor - first) // step
+        counts = far - near + 1
+        which = np.repeat(np.arange(len(asked)), counts)
+        block = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + near[which]
+        anchor = anchor[which]
+        # All windows of a block hold this core, also where the range has only some of them.
+        core = hashed.hashes(anchor - block * step, anchor - (block + 1) * step + 1 + size)
+        first = np.maximum(first[which], anchor - (block + 1) * step + 1)
+        last = np.minimum(last[which], anchor - block * step)
+        return first, last, anchor, parent[which], core.view(np.int64), _span_hashes(hashed, first, last, anchor, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, asked) in enumerate(zip(batch.column("text").to_pylist(), batch.column("asked").to_pylist())):
-                hashed = HashedText(text.encode())
-                starts = np.concatenate([np.arange(a["first"], a["last"] + 1) for a in asked])
-                cores = np.repeat([a["core"] for a in asked], [a["last"] - a["first"] + 1 for a in asked])
-                same = pa.array(np.full(len(starts), row))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").take(same), batch.column("body").take(same), pa.array(starts.astype(np.int32)),
-                        pa.array(cores.astype(np.int64)), pa.array(hashed.hashes(starts, starts + size).view(np.int64)),
-                    ],
-                    ["id", "body", "first", "core", "window"],
-                )
+            yield _ranges(batch, [of_text(*row) for row in zip(batch.column("text").to_pylist(), batch.column("asked").to_pylist())])
 
     return run
 
 
+def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges that are repeated as a whole, and one of each kind that is undecided."""
+    key, columns = ["parent", "core"], ["id", "body", "first", "last"]
+    cores = ranges.groupBy(key).agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
+    cores = cores.where("n > 1").select(*key, (F.col("low") < F.col("high")).alias("mixed"))
+    shared = stored(ranges.join(cores, key), "shared-cores")
+    mixed = shared.where("mixed")
+    kinds = mixed.groupBy(*key, "span").agg(F.count("*").alias("n"), F.min(F.struct(*columns, "anchor")).alias("one"))
+    kinds = stored(kinds, "span-kinds")
+    copies = mixed.join(kinds.where("n > 1").select(*key, "span"), [*key, "span"])
+    return shared.where("not mixed").select(columns).unionAll(copies.select(columns)), kinds.select("core", "one.*")
+
+
 def _rows_of(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of ``docs`` that may have a row in ``keys``, and those that have none."""
     bits = membership.bitmap(keys.select(membership.row_bit("id", "body").alias("bit")), "bit")
@@ -149,31 +182,15 @@ def repeated_windows(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     """
     texts = keyed(docs).where(F.col("id").isNotNull() & (F.octet_length("text") >= size))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    key = f"id {id_type}, body bigint, first int"
-    anchors = stored(texts.mapInArrow(_anchors(size), f"{key}, last int, core bigint, span bigint"), "anchors")
-    cores = anchors.groupBy("core").agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-    shared = stored(anchors.join(cores.where("n > 1").select("core", (F.col("low") < F.col("high")).alias("mixed")), "core"), "shared-cores")
-
-    mixed = shared.where("mixed")
-    kinds = stored(
-        mixed.groupBy("core", "span").agg(F.count("*").alias("n"), F.min(F.struct("id", "body", "first", "last")).alias("one")),
-        "span-kinds",
-    )
-    asked = stored(
-        kinds.select("core", "one.*").groupBy("id", "body").agg(F.collect_list(F.struct("first", "last", "core")).alias("asked")),
-        "asked-spans",
-    )
-    # Equal rows have equal windows; one of them answers.
-    holders = join_by_row(_rows_of(texts, asked)[0], asked, "inner").dropDuplicates(["id", "body"])
-    windows = stored(holders.mapInArrow(_single_windows(size), f"{key}, core bigint, window bigint"), "windows")
-    twice = windows.groupBy("core", "window").count().where("count > 1").select("core", "window")
-
-    columns = ["id", "body", "first", "last"]
-    runs = (
-        shared.where("not mixed").select(columns)
-        .unionAll(mixed.join(kinds.where("n > 1").select("core", "span"), ["core", "span"]).select(columns))
-        .unionAll(windows.join(twice, ["core", "window"]).select("id", "body", "first", F.col("first").alias("last")))
-    )
+    kind = f"id {id_type}, body bigint, first int, last int, anchor int, parent bigint, core bigint, span bigint"
+    runs, undecided = _settle(stored(texts.mapInArrow(_anchors(size), kind), "anchors"))
+    for step in STEPS:
+        asked = undecided.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last", "anchor", "core")).alias("asked"))
+        asked = stored(asked, "undecided-ranges")
+        # Equal rows have equal windows; one of them answers.
+        holders = join_by_row(_rows_of(texts, asked)[0], asked, "inner").dropDuplicates(["id", "body"])
+        more, undecided = _settle(stored(holders.mapInArrow(_cut_ranges(size, step), kind), "ranges"))
+        runs = runs.unionAll(more)
     return runs.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
