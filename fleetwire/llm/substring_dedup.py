@@ -117,13 +117,20 @@ def _ranges(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.Re
     return pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("body").take(rows), *arrays], ["id", "body", *_RANGE])
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bounds what a task holds at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _anchors(size: int):
     def of_text(text: str) -> tuple[np.ndarray, ...]:
         first, last, anchor, core, span = anchored_windows(text.encode(), size)
         return first, last, anchor, np.zeros(len(core), dtype=np.int64), core, span
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield _ranges(batch, [of_text(t) for t in batch.column("text").to_pylist()])
 
     return run
@@ -132,9 +139,9 @@ def _anchors(size: int):
 def _cut_ranges(size: int, step: int):
     """Cut ranges where the distance to their anchor is a multiple of ``step``."""
 
-    def of_text(text: str, asked: list[dict]) -> tuple[np.ndarray, ...]:
+    def of_text(text: str, asked: pa.StructArray) -> tuple[np.ndarray, ...]:
         hashed = HashedText(text.encode())
-        first, last, anchor, parent = (np.array([a[c] for a in asked], dtype=np.int64) for c in ("first", "last", "anchor", "core"))
+        first, last, anchor, parent = (asked.field(i).to_numpy().astype(np.int64) for i in range(4))
         near, far = (anchor - last) // step, (anchor - first) // step
         counts = far - near + 1
         which = np.repeat(np.arange(len(asked)), counts)
@@ -147,8 +154,9 @@ def _cut_ranges(size: int, step: int):
         return first, last, anchor, parent[which], core.view(np.int64), _span_hashes(hashed, first, last, anchor, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _ranges(batch, [of_text(*row) for row in zip(batch.column("text").to_pylist(), batch.column("asked").to_pylist())])
+        for batch in _slices(batches):
+            asked = (ranges.values for ranges in batch.column("asked"))
+            yield _ranges(batch, [of_text(*row) for row in zip(batch.column("text").to_pylist(), asked)])
 
     return run
 
