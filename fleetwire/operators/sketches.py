@@ -14,9 +14,9 @@ from .._workers import ship_by_value
 
 ship_by_value(__name__)
 
-# Theta sketch size: exact up to 2**12 = 4,096 distinct values, then about
-# 1 / sqrt(4096) = 1.6% relative standard error.
-THETA_LG_NOM_ENTRIES = 12
+# Theta sketch size: exact up to 2**14 = 16,384 distinct values, then about
+# 1 / sqrt(16384) = 0.8% relative standard error.
+THETA_LG_NOM_ENTRIES = 14
 
 
 def approx_distinct(df: DataFrame, group: Column | str, value: str, out: str) -> DataFrame:

@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import topics as TP
 
-# Shapes are structural patterns (one per distinct filter layout); more than
-# this many would mean the filter table is not a subscription list.
-MAX_SHAPES = 4096
+# Filter layouts that one scan of the topics is keyed by.
 SHAPES_PER_PASS = 64
 
 
@@ -43,10 +41,7 @@ def topic_stats(messages: DataFrame) -> DataFrame:
 
 def _shapes(valid_subs: DataFrame) -> list[str]:
     shapes = valid_subs.select(TP.filter_shape("topic_filter").alias("shape")).distinct()
-    rows = shapes.limit(MAX_SHAPES + 1).collect()
-    if len(rows) > MAX_SHAPES:
-        raise ValueError(f"more than {MAX_SHAPES} distinct filter shapes")
-    return sorted(r.shape for r in rows)
+    return sorted(r.shape for r in shapes.collect())
 
 
 def match_topics(stats: DataFrame, valid_subs: DataFrame) -> DataFrame:

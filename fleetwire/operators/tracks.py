@@ -56,17 +56,18 @@ def parse_track_columns(line: str | Column = "line") -> dict[str, Column]:
     fields = F.split(ln, ",", -1)
     ms = P.field(fields, 1).try_cast(T.LongType())
     sensor = P.field(fields, 2).try_cast(T.IntegerType())
-    valid = ln.rlike(TRACK_LINE_RE) & _epoch_ms_ok(ms) & sensor.isNotNull()
+    # The text alone decides; a value that its type cannot hold is null.
+    valid = ln.rlike(TRACK_LINE_RE)
     out = {
         "is_valid": valid,
         "device_id": P.first_field(ln),
         "track_ms": F.when(valid, ms),
-        "track_time": F.when(valid, F.timestamp_millis(ms)),
+        "track_time": F.when(valid & _epoch_ms_ok(ms), F.timestamp_millis(ms)),
         "sensor": F.when(valid, sensor),
         "battery_level": F.when(valid, P.field(fields, 3)),
     }
     for name, idx in _DECIMAL_FIELDS:
-        out[name] = F.when(valid, P.field(fields, idx).cast(T.DoubleType()))
+        out[name] = F.when(valid, P.field(fields, idx).try_cast(T.DoubleType()))
     return out
 
 

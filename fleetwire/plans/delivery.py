@@ -17,7 +17,7 @@ from ..sources.tables import read_table
 from . import reference_sql as R
 
 # Send time used by the standard stamping jobs: 2026-03-02T12:00:00Z.
-SEND_AT = "2026-03-02 12:00:00"
+SEND_AT = "2026-03-02 12:00:00Z"
 REPLAY_FILTER = "fleet/+/+/replay"
 
 # Among receipts reported at the same time for the same attempt, the more
@@ -135,7 +135,7 @@ def delivery_outcomes_by_topic(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_if(F.col("status") == "timeout").alias("n_timeout"),
     )
     bad = F.col("n_failure") + F.col("n_timeout")
-    return counts.withColumn("failure_share", bad / (bad + F.col("n_success")))
+    return counts.withColumn("failure_share", F.try_divide(bad, bad + F.col("n_success")))
 
 
 def publish_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

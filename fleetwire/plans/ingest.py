@@ -108,8 +108,8 @@ def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup(_messages(spark, tables_dir))
 
 
-READ_SINCE = "2026-03-02 07:00:00"
-READ_UNTIL = "2026-03-02 09:00:00"
+READ_SINCE = "2026-03-02 07:00:00Z"
+READ_UNTIL = "2026-03-02 09:00:00Z"
 
 
 def read_messages_range(spark: SparkSession, tables_dir: str) -> DataFrame:
