@@ -165,7 +165,8 @@ def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges that are repeated as a whole, and one of each kind that is undecided."""
     key, columns = ["parent", "core"], ["id", "body", "first", "last"]
     cores = ranges.groupBy(key).agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-    cores = cores.where("n > 1").select(*key, (F.col("low") < F.col("high")).alias("mixed"))
+    # Stored, so that the join has shuffles of its own, which Spark can split where a core is very common.
+    cores = stored(cores.where("n > 1").select(*key, (F.col("low") < F.col("high")).alias("mixed")), "cores")
     shared = stored(ranges.join(cores, key), "shared-cores")
     mixed = shared.where("mixed")
     kinds = mixed.groupBy(*key, "span").agg(F.count("*").alias("n"), F.min(F.struct(*columns, "anchor")).alias("one"))
