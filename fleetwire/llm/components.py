@@ -23,7 +23,8 @@ def _state(links: DataFrame) -> tuple:
 def _star(links: DataFrame) -> DataFrame:
     """One round over links with a > b."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Stored, so that the join has shuffles of its own, which Spark can split at a hub.
+    lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lowest")
     large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     lowest = large.groupBy("a").agg(F.min("b").alias("low"))
     small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
