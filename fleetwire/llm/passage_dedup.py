@@ -143,7 +143,8 @@ def passage_clusters(passages: DataFrame, limit: float = MIN_SIMILARITY) -> Data
     cells = F.transform(
         F.sequence(F.lit(0), parts - 1), lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
     )
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    # Stored, so that the join has shuffles of its own, which Spark can split at a large group.
+    sizes = stored(members.groupBy("component").agg(F.count("*").alias("size")), "group-sizes")
     texts = (
         passages.join(members.select("node"), passages["passage"] == F.col("node"), "left_semi")
         .groupBy("passage")
