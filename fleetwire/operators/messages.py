@@ -39,10 +39,6 @@ def key_by_first_field(messages: DataFrame, out: str = "device_id") -> DataFrame
     return messages.select("message_id", P.first_field(P.decode_payload("payload")).alias(out))
 
 
-def with_first_field(df: DataFrame, out: str = "device_id", line: str = "line") -> DataFrame:
-    return df.withColumn(out, P.first_field(line))
-
-
 def route(messages: DataFrame, topic_filter: str) -> DataFrame:
     """Messages whose topic matches ``topic_filter`` (validated first)."""
     return messages.filter(TP.topic_matches("topic", topic_filter))

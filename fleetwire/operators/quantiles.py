@@ -1,12 +1,12 @@
 """Exact order statistics per key, without gathering a key's rows in one task.
 
-``values_at_ranks`` finds, for every key, the integer value at chosen ranks
-(for example ``ceil(n/2)`` for a lower median) in two grouped passes:
+Rows are first counted per ``(key, value)`` with map-side partial aggregation
+(``value_counts``). ``values_at_ranks`` then finds, for every key, the value at
+chosen ranks (for example ``ceil(n/2)`` for a lower median) on these counts:
 
-1. a coarse histogram ``(key, value >> bits) -> count`` with map-side partial
-   aggregation, whose running totals locate the bucket holding each rank;
-2. an exact histogram ``(key, bucket, value) -> count`` over only the rows in
-   those buckets, whose running totals locate the value.
+1. running totals over coarse buckets ``value >> bits`` locate the bucket that
+   holds each rank;
+2. running totals inside that bucket locate the value.
 
 Every group is bounded by the value range (at most ``2**bits`` distinct values
 per bucket), never by the number of rows of a key, so a hot key does not
@@ -32,8 +32,13 @@ def rank_of(fraction: float) -> Column:
     return F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {num} + {den - 1}) div {den}"))
 
 
+def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key``, ``value`` and ``n_rows``: how often each key has each value."""
+    return df.groupBy(key, value).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def values_at_ranks(
-    df: DataFrame,
+    counts: DataFrame,
     key: str,
     value: str,
     ranks: dict[str, Column],
@@ -42,46 +47,29 @@ def values_at_ranks(
     """One row per ``key``: ``n`` and, for each name in ``ranks``, the value
     at that 1-based rank in ascending order.
 
-    ``ranks`` maps an output name to a rank expression over ``_n`` (the
-    key's row count), e.g. ``{"median_ms": rank_of(0.5)}``. ``value`` must be
-    an integral column.
+    ``counts`` comes from ``value_counts`` over an integral column; nulls are left
+    out. ``ranks`` maps an output name to a rank expression over ``_n`` (the key's
+    row count), e.g. ``{"median_ms": rank_of(0.5)}``.
     """
-    d = df.select(F.col(key), F.col(value).cast("long").alias("_v")).withColumn(
-        "_b", F.shiftright("_v", bits)
-    )
-    coarse = d.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    coarse = coarse.withColumn("_cum", F.sum("_c").over(run)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(key))
+    fine = counts.filter(F.col(value).isNotNull()).withColumn("_b", F.shiftright(value, bits))
+    upward = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = (
+        fine.groupBy(key, "_b").agg(F.sum("n_rows").alias("_c"))
+        .withColumn("_below", F.sum("_c").over(upward) - F.col("_c"))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
     )
     wanted = F.array(*[F.struct(F.lit(name).alias("name"), r.alias("rank")) for name, r in ranks.items()])
+    rank = F.col("_t.rank") - F.col("_below")
     targets = (
-        coarse.select(key, "_b", "_c", "_cum", "_n", F.explode(wanted).alias("_t"))
-        .filter((F.col("_t.rank") > F.col("_cum") - F.col("_c")) & (F.col("_t.rank") <= F.col("_cum")))
-        .select(
-            key,
-            "_b",
-            "_n",
-            F.col("_t.name").alias("_name"),
-            (F.col("_t.rank") - (F.col("_cum") - F.col("_c"))).alias("_r"),
-        )
-    )
-    buckets = targets.select(key, "_b").distinct()
-    fine = d.join(buckets, on=[key, "_b"], how="left_semi").groupBy(key, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_c")
+        buckets.withColumn("_t", F.explode(wanted))
+        .filter((rank > 0) & (rank <= F.col("_c")))
+        .select(key, "_b", "_n", F.col("_t.name").alias("_name"), rank.alias("_r"))
     )
-    frun = Window.partitionBy(key, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    fine = fine.withColumn("_cum", F.sum("_c").over(frun))
-    picked = (
-        targets.join(fine, on=[key, "_b"])
-        .filter((F.col("_r") > F.col("_cum") - F.col("_c")) & (F.col("_r") <= F.col("_cum")))
-        .select(key, "_n", "_name", "_v")
+    inside = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    fine = fine.withColumn("_upto", F.sum("n_rows").over(inside))
+    picked = targets.join(fine, [key, "_b"]).filter(
+        (F.col("_r") > F.col("_upto") - F.col("n_rows")) & (F.col("_r") <= F.col("_upto"))
     )
-    names = list(ranks)
-    return (
-        picked.groupBy(key)
-        .agg(
-            F.first("_n").alias("n"),
-            *[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in names],
-        )
+    return picked.groupBy(key).agg(
+        F.first("_n").alias("n"), *[F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in ranks]
     )

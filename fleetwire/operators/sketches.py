@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .._workers import ship_by_value
-
-ship_by_value(__name__)
-
 # Theta sketch size: exact up to 2**14 = 16,384 distinct values, then about
 # 1 / sqrt(16384) = 0.8% relative standard error.
 THETA_LG_NOM_ENTRIES = 14
@@ -33,52 +27,26 @@ def approx_distinct(df: DataFrame, group: Column | str, value: str, out: str) ->
     return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("long").alias(out))
 
 
-def counters_for(share: float, tolerance: float) -> int:
-    """Counters per summary so that the undercount stays below
-    ``tolerance * share`` of all rows."""
-    return int(math.ceil(1.0 / (share * tolerance)))
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition with at most ``k`` counters.
-
-    Each Arrow batch is counted with ``value_counts`` and merged into the
-    summary; when more than ``k`` counters remain, the (k+1)-th largest count
-    is subtracted from all and non-positive counters are dropped. Each count
-    is then at most ``rows / (k + 1)`` below the truth. One extra row with a
-    null key carries the partition's row count.
-    """
-    counts = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        col = pdf[key]
-        total += len(col)
-        counts = counts.add(col.value_counts(), fill_value=0)
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    out = pd.DataFrame({key: counts.index.astype(object), "_count": counts.values.astype("int64")})
-    yield pd.concat([out, pd.DataFrame({key: [None], "_count": [total]})], ignore_index=True)
+# Values that the heavy-hitter summary follows at once, in a task and in the merge.
+# Its counts are then off by less than 0.0002 of all rows.
+TRACKED_ITEMS = 32_768
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float, tolerance: float = 0.05) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their estimated share.
 
-    One pass: every task keeps a Misra-Gries summary of ``k`` counters
-    (``k = 1 / (share * tolerance)``), so its memory is fixed however many
-    rows or keys it sees. Summed over tasks a key's count is at most
-    ``tolerance * share`` of all rows too low, so every key at or above
-    ``share`` is reported, and no key below ``share * (1 - 2 * tolerance)``.
+    One pass: every task keeps a frequent-items summary of fixed size, and the
+    summaries are merged. Keys from ``share * (1 - tolerance)`` on are reported, so
+    that an estimate slightly too low loses none. Rows without a key count towards
+    all rows, but null is never reported.
     """
-    k = counters_for(share, tolerance)
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("_count", T.LongType())])
-    summaries = df.select(key).mapInPandas(lambda it: _misra_gries(it, key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias("_count"))
-    total = merged.filter(F.col(key).isNull()).select(F.first("_count")).scalar()
-    est = F.col("_count") / total
-    return (
-        merged.filter(F.col(key).isNotNull())
-        .filter(est >= F.lit(share * (1 - tolerance)))
-        .select(key, est.alias("approx_share"))
+    least = share * (1 - tolerance)
+    # No more keys than this can reach the least share; one more place for null.
+    places = math.ceil(1 / least) + 1
+    summary = df.agg(
+        F.expr(f"approx_top_k(`{key}`, {places}, {TRACKED_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_rows")
     )
+    found = summary.select(F.explode("_top").alias("_key"), "_rows")
+    return found.select(
+        F.col("_key.item").alias(key), (F.col("_key.count") / F.col("_rows")).alias("approx_share")
+    ).filter(F.col(key).isNotNull() & (F.col("approx_share") >= least))

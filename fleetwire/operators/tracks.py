@@ -15,6 +15,8 @@ raw line, which is a single JVM pass per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,42 +90,29 @@ def parse_tracks(track_msgs: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
-def valid_tracks(messages: DataFrame, extra: list[str] | None = None, with_ms: bool = True) -> DataFrame:
+def valid_tracks(messages: DataFrame, columns: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Valid track rows of the fleet, one per distinct ``message_id``.
 
-    Columns: ``message_id, device_id, track_time, [track_ms,] sensor,
-    battery_level, latitude, longitude, distance_ft, duration_min,
-    speed_mph, course_degree`` plus ``extra`` message columns.
+    Returns ``message_id, device_id``, the typed ``columns`` (all of
+    ``TRACK_VALUE_COLUMNS`` and ``track_ms`` by default) and ``extra`` message
+    columns. Name only what is needed: deduplication shuffles every column.
     """
-    extra = extra or []
+    wanted = ["track_ms", *TRACK_VALUE_COLUMNS] if columns is None else columns
     cols = parse_track_columns(P.decode_payload("payload"))
-    parsed = M.track_messages(messages).select(
-        "message_id",
-        *extra,
-        cols["is_valid"].alias("is_valid"),
-        cols["device_id"].alias("device_id"),
-        *([cols["track_ms"].alias("track_ms")] if with_ms else []),
-        *[cols[c].alias(c) for c in TRACK_VALUE_COLUMNS],
+    parsed = M.track_messages(messages).filter(cols["is_valid"]).select(
+        "message_id", *extra, cols["device_id"].alias("device_id"), *[cols[c].alias(c) for c in wanted]
     )
-    return M.distinct_by_id(parsed.filter("is_valid").drop("is_valid"))
+    return M.distinct_by_id(parsed)
 
 
-def track_failure_reason(line: str | Column = "line") -> Column:
+def failure_reason_of_fields(fields: str | Column) -> Column:
     """First reason a track line fails, or null when it is valid.
 
     ``no_fields`` (only commas), ``field_count`` (not ten fields),
     ``missing_device``, ``bad_time`` (field 2 not an integer) or
     ``bad_number`` (field 3 not an integer, or fields 5 to 10 not decimals).
-    """
-    ln = F.col(line) if isinstance(line, str) else line
-    return failure_reason_of_fields(P.split_fields(ln))
-
-
-def failure_reason_of_fields(fields: str | Column) -> Column:
-    """``track_failure_reason`` over an already split field array.
-
-    Splitting once into a column and passing it here keeps the split out of
-    every branch of the reason's ``CASE``.
+    ``fields`` is the split line: splitting once into a column keeps the split
+    out of every branch of the ``CASE``.
     """
     fields = F.col(fields) if isinstance(fields, str) else fields
     ms = P.field(fields, 1)
@@ -131,14 +120,12 @@ def failure_reason_of_fields(fields: str | Column) -> Column:
     decimals_ok = F.lit(True)
     for _, idx in _DECIMAL_FIELDS:
         decimals_ok = decimals_ok & P.is_decimal_text(P.field(fields, idx))
-    time_ok = P.is_integer_text(ms) & _epoch_ms_ok(ms.try_cast(T.LongType()))
-    sensor_ok = P.is_integer_text(sensor) & sensor.try_cast(T.IntegerType()).isNotNull()
     return (
         F.when(F.size(fields) == 0, F.lit("no_fields"))
         .when(F.size(fields) != 10, F.lit("field_count"))
         .when(P.field(fields, 0) == F.lit(""), F.lit("missing_device"))
-        .when(~time_ok, F.lit("bad_time"))
-        .when(~(sensor_ok & decimals_ok), F.lit("bad_number"))
+        .when(~P.is_integer_text(ms), F.lit("bad_time"))
+        .when(~(P.is_integer_text(sensor) & decimals_ok), F.lit("bad_number"))
     )
 
 
@@ -151,15 +138,15 @@ def parse_status(status_msgs: DataFrame, keep: list[str] | None = None) -> DataF
     ln = P.decode_payload("payload")
     fields = F.split(ln, ",", -1)
     ms = P.field(fields, 1).try_cast(T.LongType())
-    valid = ln.rlike(STATUS_LINE_RE) & _epoch_ms_ok(ms)
+    valid = ln.rlike(STATUS_LINE_RE)
     return status_msgs.select(
         "message_id",
         *(keep or []),
         valid.alias("is_valid"),
         P.first_field(ln).alias("device_id"),
-        F.when(valid, F.timestamp_millis(ms)).alias("sent_at"),
+        F.when(valid & _epoch_ms_ok(ms), F.timestamp_millis(ms)).alias("sent_at"),
         F.when(valid, P.field(fields, 2)).alias("battery_level"),
-        F.when(valid, P.field(fields, 3).cast(T.DoubleType())).alias("volts"),
+        F.when(valid, P.field(fields, 3).try_cast(T.DoubleType())).alias("volts"),
     )
 
 

@@ -14,6 +14,7 @@ from ..sources import archive as A
 from ..sources import broker as B
 from ..sources.spool import SpoolClient, read_sent
 from ..sources.tables import read_table
+from ..streaming.counts import drain
 from . import reference_sql as R
 
 # Send time used by the standard stamping jobs: 2026-03-02T12:00:00Z.
@@ -125,6 +126,30 @@ def topic_prefix(topic: str = "topic") -> Column:
     return F.when(F.size(levels) >= 2, F.concat_ws("/", levels[0], levels[1])).otherwise(F.col(topic))
 
 
+def next_attempts(outbox: DataFrame, log: DataFrame, base_s: int = 30) -> DataFrame:
+    """When to send each message again that was tried without success.
+
+    The wait after the last receipt is ``base_s`` seconds and doubles with every
+    further try. Only queued, non-empty lines have a next attempt.
+    """
+    tried = log.groupBy("message_id").agg(
+        F.count_distinct("attempt").cast("int").alias("tries"),
+        F.max("reported_at").alias("last_reported_at"),
+        F.bool_or(F.col("status") == "success").alias("_delivered"),
+    )
+    wait_us = F.pow(F.lit(2.0), F.col("tries") - 1).cast("long") * (base_s * 1_000_000)
+    return (
+        outbox.filter(F.col("line") != "").select("message_id", "topic")
+        .join(tried.filter(~F.coalesce("_delivered", F.lit(False))).drop("_delivered"), "message_id")
+        .withColumn("next_attempt_at", F.timestamp_micros(F.unix_micros("last_reported_at") + wait_us))
+    )
+
+
+def receipt_retry_backoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next attempt of every failing message, 30 seconds after one try, then doubling."""
+    return next_attempts(_outbox(spark, tables_dir), _log(spark, tables_dir))
+
+
 def delivery_outcomes_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish outcomes per topic prefix, with the share that failed or timed out."""
     log = _log(spark, tables_dir).distinct()
@@ -221,6 +246,23 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sent(spark, spool).select("message_id", "topic", "qos", "payload")
 
 
+def publish_outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send queued lines as the outbox grows, from a checkpointed stream.
+
+    Runs until all that is queued has been sent, and fails when a send fails. Lines of
+    a committed batch are never sent again after a restart; a batch that was cut off
+    may repeat its messages unchanged. Returns the messages as ``publish_outbox`` does.
+    """
+    schema = _outbox(spark, tables_dir).schema
+    outbox = spark.readStream.schema(schema).option("pathGlobFilter", "outbox.parquet").parquet(tables_dir)
+    client, options, spool = broker_settings(spark, "publish_outbox_stream")
+    checkpoint = f"{new_run_dir(spark, 'publish_outbox_stream')}/checkpoint"
+    drain(B.publish_stream(encode_messages(outbox, send_at()), client, checkpoint, **options))
+    if spool is None:
+        return encode_outbox_messages(spark, tables_dir)
+    return read_sent(spark, spool).select("message_id", "topic", "qos", "payload").distinct()
+
+
 def publish_with_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send every queued line and keep one receipt per message (success,
     failure or timeout with its time), written once and read back."""
@@ -247,6 +289,19 @@ _RANKED_LOG = """
 _SEND_MS = "1772452800000"
 
 REFERENCE_SQL = {
+    "receipt_retry_backoff": """
+        SELECT message_id, any_value(o.topic) AS topic, count(DISTINCT attempt)::INTEGER AS tries,
+               max(reported_at) AS last_reported_at,
+               max(reported_at) + to_seconds(30 * (1 << (count(DISTINCT attempt) - 1)::INTEGER)) AS next_attempt_at
+        FROM outbox o JOIN delivery_log USING (message_id)
+        WHERE o.line <> ''
+        GROUP BY message_id HAVING count(*) FILTER (WHERE status = 'success') = 0
+    """,
+    "publish_outbox_stream": f"""
+        SELECT message_id, topic, coalesce(qos, 0)::INTEGER AS qos,
+               encode(replace(line, 'TIME', '{_SEND_MS}')) AS payload
+        FROM outbox WHERE line IS NOT NULL
+    """,
     "stamp_outbox_lines": f"SELECT message_id, replace(line, 'TIME', '{_SEND_MS}') AS line FROM outbox",
     "encode_outbox_messages": f"""
         SELECT message_id, topic, coalesce(qos, 0)::INTEGER AS qos,

@@ -16,6 +16,8 @@ from . import reference_sql as R
 SKEW_LIMIT_MS = 60_000
 BUFFERED_MS = 60_000
 QUANTILE_ACCURACY = 10_000
+# Message ids in a range of landing order: 2 to this power.
+LANDING_RANGE_BITS = 18
 
 
 def track_latencies(messages: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def track_latencies(messages: DataFrame) -> DataFrame:
     ``latency_ms`` is arrival in whole epoch milliseconds (truncated) minus
     the sender time; it is negative for a device clock running ahead.
     """
-    t = TR.valid_tracks(messages, extra=["received_at", "topic"])
+    t = TR.valid_tracks(messages, ["track_ms"], extra=["received_at", "topic"])
     return t.select(
         "message_id",
         "device_id",
@@ -37,26 +39,25 @@ def _latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return track_latencies(read_table(spark, tables_dir, "messages"))
 
 
-def device_medians(lat: DataFrame) -> DataFrame:
+def latency_counts(lat: DataFrame) -> DataFrame:
+    """How often each device has each latency."""
+    return Q.value_counts(lat, "device_id", "latency_ms")
+
+
+def device_medians(counts: DataFrame) -> DataFrame:
     """``device_id, n, median_ms`` with the median at rank ``ceil(n/2)``."""
-    return Q.values_at_ranks(lat, "device_id", "latency_ms", {"median_ms": Q.rank_of(0.5)})
+    return Q.values_at_ranks(counts, "device_id", "latency_ms", {"median_ms": Q.rank_of(0.5)})
 
 
 def arrival_latency_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: count, median, 95th percentile and greatest latency.
 
-    The order statistics are exact and found by histogram refinement
+    The order statistics are exact and found on counted values
     (``values_at_ranks``), so a device with a huge share of the traffic never
     has to fit in one task.
     """
-    lat = _latency(spark, tables_dir)
-    ranks = Q.values_at_ranks(
-        lat,
-        "device_id",
-        "latency_ms",
-        {"median_ms": Q.rank_of(0.5), "p95_ms": Q.rank_of(0.95), "max_ms": F.col("_n")},
-    )
-    return ranks.select("device_id", "n", "median_ms", "p95_ms", "max_ms")
+    wanted = {"median_ms": Q.rank_of(0.5), "p95_ms": Q.rank_of(0.95), "max_ms": F.col("_n")}
+    return Q.values_at_ranks(latency_counts(_latency(spark, tables_dir)), "device_id", "latency_ms", wanted)
 
 
 def approx_latency_quantiles_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,44 +79,44 @@ def approx_latency_quantiles_per_region(spark: SparkSession, tables_dir: str) ->
 
 def clock_skew_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose median latency is beyond one minute either way."""
-    med = device_medians(_latency(spark, tables_dir))
+    med = device_medians(latency_counts(_latency(spark, tables_dir)))
     return med.filter(F.abs(F.col("median_ms")) > SKEW_LIMIT_MS).select("device_id", "n", "median_ms")
 
 
 def buffered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, the track messages that arrived over a minute later than
     the device's median latency (a sign of offline buffering)."""
-    lat = _latency(spark, tables_dir)
-    med = device_medians(lat).select("device_id", "median_ms")
+    counts = latency_counts(_latency(spark, tables_dir))
+    med = device_medians(counts).select("device_id", "median_ms")
     delay = F.col("latency_ms") - F.col("median_ms")
     return (
-        lat.join(med, "device_id")
+        counts.join(med, "device_id")
         .filter(delay > BUFFERED_MS)
         .groupBy("device_id")
-        .agg(F.count(F.lit(1)).alias("n_buffered"), F.max(delay).alias("max_delay_ms"))
+        .agg(F.sum("n_rows").alias("n_buffered"), F.max(delay).alias("max_delay_ms"))
     )
 
 
-
-def late_rows(messages: DataFrame, lateness_s: int = 300) -> DataFrame:
-    """Messages a streaming count would drop as too late.
+def late_rows(messages: DataFrame, lateness_s: int = 300, length_s: int = 30, slide_s: int = 5) -> DataFrame:
+    """Messages that a streaming count over sliding windows would drop as too late.
 
     A stream reading the messages in landing order (``message_id``) keeps a
-    watermark of the greatest arrival seen so far minus ``lateness_s``; a
-    row older than the watermark is dropped by a windowed count. Spark moves
-    the watermark between micro-batches; this report uses the strictest form,
-    where every earlier row has already moved it.
+    watermark of the greatest arrival seen so far minus ``lateness_s``. A count drops
+    a row from every window that ended at or before the watermark; a row is lost once
+    the last of its windows has. Spark moves the watermark between micro-batches; this
+    report uses the strictest form, where every earlier row has already moved it.
 
     The running maximum over landing order is a global prefix maximum. It is
-    computed per range partition of ``message_id`` and then offset by the
-    maximum of all earlier partitions, so no single task holds the table.
+    computed per range of ``message_id`` and then offset by the maximum of all
+    earlier ranges, so no single task holds the table.
     """
     rows = M.distinct_by_id(messages.select("message_id", "topic", "received_at"))
     rows = rows.withColumn("_all", F.lit(0)).withColumn("_t", F.unix_micros("received_at"))
-    rows = rows.withColumn(S.CHUNK, F.shiftright("message_id", 20))
+    rows = rows.withColumn(S.CHUNK, F.shiftright("message_id", LANDING_RANGE_BITS))
     rows = S.with_previous_max(rows, ["_all"], ["message_id"], "_t", "_seen")
     watermark = F.col("_seen") - F.lit(lateness_s * 1_000_000)
-    return rows.filter(F.col("_seen").isNotNull() & (F.col("_t") < watermark)).select(
+    last_end = (F.floor(F.col("_t") / F.lit(slide_s * 1_000_000)) * slide_s + length_s) * 1_000_000
+    return rows.filter(last_end <= watermark).select(
         "message_id",
         "topic",
         "received_at",
@@ -125,7 +126,7 @@ def late_rows(messages: DataFrame, lateness_s: int = 300) -> DataFrame:
 
 
 def late_rows_behind_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed messages a count with a five-minute lateness allowance would drop."""
+    """Landed messages that the sliding counts would drop with five minutes of lateness."""
     return late_rows(read_table(spark, tables_dir, "messages"))
 
 
@@ -159,6 +160,6 @@ REFERENCE_SQL = {
                      max(epoch_us(received_at)) OVER (ORDER BY message_id
                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
               FROM (SELECT DISTINCT message_id, topic, received_at FROM messages))
-        WHERE seen IS NOT NULL AND t < seen - 300000000
+        WHERE t // 5000000 * 5000000 + 30000000 <= seen - 300000000
     """,
 }

@@ -13,6 +13,8 @@ from ..sources.tables import read_table
 from . import reference_sql as R
 
 SILENCE_MINUTES = 30
+# Join keys that the messages of one device are dealt over.
+SALTS = 32
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +75,19 @@ def unknown_device_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retired_device_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retired devices that still sent messages at or after retirement."""
-    keyed = M.keyed_by_clean_device(_messages(spark, tables_dir)).select("device_id", "received_at")
-    retired = _devices(spark, tables_dir).filter(F.col("retired_at").isNotNull()).select("device_id", "retired_at")
+    """Retired devices that still sent messages at or after retirement.
+
+    A device may send a large share of all messages, so its messages are dealt over
+    ``SALTS`` join keys and each retired device, of which there are few, has a row for
+    each of them.
+    """
+    salt = F.pmod(F.hash("message_id"), F.lit(SALTS)).alias("_salt")
+    keyed = M.keyed_by_clean_device(_messages(spark, tables_dir)).select("device_id", "received_at", salt)
+    retired = _devices(spark, tables_dir).filter(F.col("retired_at").isNotNull()).select(
+        "device_id", "retired_at", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    )
     return (
-        keyed.join(retired, "device_id")
+        keyed.join(retired, ["device_id", "_salt"])
         .filter(F.col("received_at") >= F.col("retired_at"))
         .groupBy("device_id", "retired_at")
         .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last_received_at"))
