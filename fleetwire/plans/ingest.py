@@ -71,36 +71,32 @@ def dedup(messages: DataFrame, redelivery_window_s: int = 60) -> DataFrame:
     with the same topic and payload bytes arrived at most
     ``redelivery_window_s`` seconds before it, or at the same time.
 
-    Originals are first reduced to the least and greatest arrival per
-    ``(topic, payload, time bucket)``, with buckets as wide as the window.
+    Originals are first reduced to the least and greatest arrival per topic,
+    payload digest and time bucket, with buckets as wide as the window.
     A redelivery in bucket ``b`` is covered when bucket ``b`` has an original
     no later than it, or bucket ``b - 1`` has one no earlier than its time
     minus the window. Each redelivery probes two buckets, so the check is an
-    equi-join that never pairs the many copies of one payload with each other.
+    equi-join that never pairs the many copies of one payload with each other,
+    and it moves digests instead of payloads.
     """
     width_us = redelivery_window_s * 1_000_000
     unique = M.distinct_by_id(messages.select(*MESSAGE_COLUMNS))
     bucket = F.floor(F.unix_micros("received_at") / F.lit(width_us))
+    keyed = unique.select(
+        "message_id", "topic", F.sha2("payload", 256).alias("_digest"), "dup", "received_at", bucket.alias("_b")
+    )
     originals = (
-        unique.filter(~F.col("dup"))
-        .groupBy("topic", "payload", bucket.alias("_pb"))
+        keyed.filter(~F.col("dup"))
+        .groupBy("topic", "_digest", F.col("_b").alias("_pb"))
         .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
     )
-    probes = unique.filter(F.col("dup")).withColumn("_b", bucket).withColumn(
-        "_pb", F.explode(F.array(F.col("_b"), F.col("_b") - 1))
-    )
+    probes = keyed.filter("dup").withColumn("_pb", F.explode(F.array(F.col("_b"), F.col("_b") - 1)))
     window = F.expr(f"INTERVAL {redelivery_window_s} SECONDS")
     covered = F.when(F.col("_pb") == F.col("_b"), F.col("_first") <= F.col("received_at")).otherwise(
         F.col("_last") >= F.col("received_at") - window
     )
-    kept_dups = (
-        probes.join(originals, on=["topic", "payload", "_pb"], how="left")
-        .groupBy(*MESSAGE_COLUMNS)
-        .agg(F.bool_or(F.coalesce(covered, F.lit(False))).alias("_covered"))
-        .filter(~F.col("_covered"))
-        .select(*MESSAGE_COLUMNS)
-    )
-    return unique.filter(~F.col("dup")).unionByName(kept_dups)
+    redelivered = probes.join(originals, ["topic", "_digest", "_pb"]).filter(covered).select("message_id")
+    return unique.join(redelivered, "message_id", "left_anti")
 
 
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
