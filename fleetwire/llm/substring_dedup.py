@@ -12,7 +12,9 @@ per hundred bytes:
    twice settles all of them as repeated.
 3. Only where a core recurs in different spans, at the ends of a repeated passage,
    is one span of each kind cut into shorter ranges of windows, which are judged the
-   same way, and in the end into single windows.
+   same way.
+4. The windows that are still open are sorted as suffixes, in a distributed merge sort
+   (``suffix_runs``); equal ones become neighbours.
 
 Counts combine before each shuffle, so a passage found in a third of all documents is
 no larger in one task than any other.
@@ -30,14 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwire._workers import ship_by_value
-from fleetwire.llm import membership
+from fleetwire.llm import membership, suffix_runs
 from fleetwire.llm.rows import join_by_row, keyed, packed, stored
 from fleetwire.sources.tables import read_table
 
 #: Length of a repeated string, in bytes.
 MIN_BYTES = 400
-#: Windows in a range, each time that undecided ranges are cut.
-STEPS = (14, 1)
+#: Windows in a range when undecided ranges are cut.
+STEP = 14
 #: Bytes of the grams that anchors are chosen by.
 GRAM_BYTES = 12
 
@@ -161,6 +163,26 @@ def _cut_ranges(size: int, step: int):
     return run
 
 
+def _open_texts(size: int):
+    """The text that each asked range of windows covers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            rows, firsts, texts, cores = [], [], [], []
+            for i, (text, asked) in enumerate(zip(batch.column("text").to_pylist(), batch.column("asked"))):
+                data = text.encode()
+                for r in asked.as_py():
+                    rows.append(i)
+                    firsts.append(r["first"])
+                    texts.append(data[r["first"] : r["last"] + size])
+                    cores.append(r["core"])
+            owners = [batch.column(c).take(pa.array(rows, pa.int32())) for c in ("id", "body")]
+            arrays = [*owners, pa.array(firsts, pa.int32()), pa.array(texts, pa.binary()), pa.array(cores, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "body", "first", "text", "near"])
+
+    return run
+
+
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges that are repeated as a whole, and one of each kind that is undecided."""
     key, columns = ["parent", "core"], ["id", "body", "first", "last"]
@@ -182,6 +204,13 @@ def _rows_of(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return there.where("there").drop("there"), there.where("not there").drop("there")
 
 
+def _holders(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Texts that hold ``ranges``, each with its own as ``asked``. Equal rows have equal windows; one of them answers."""
+    asked = ranges.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last", "anchor", "core")).alias("asked"))
+    asked = stored(asked, "undecided-ranges")
+    return join_by_row(_rows_of(texts, asked)[0], asked, "inner").dropDuplicates(["id", "body"])
+
+
 def repeated_windows(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     """``id``, ``body`` and ``runs``: ranges of window starts that are repeated.
 
@@ -193,13 +222,13 @@ def repeated_windows(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     kind = f"id {id_type}, body bigint, first int, last int, anchor int, parent bigint, core bigint, span bigint"
     runs, undecided = _settle(stored(texts.mapInArrow(_anchors(size), kind), "anchors"))
-    for step in STEPS:
-        asked = undecided.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last", "anchor", "core")).alias("asked"))
-        asked = stored(asked, "undecided-ranges")
-        # Equal rows have equal windows; one of them answers.
-        holders = join_by_row(_rows_of(texts, asked)[0], asked, "inner").dropDuplicates(["id", "body"])
-        more, undecided = _settle(stored(holders.mapInArrow(_cut_ranges(size, step), kind), "ranges"))
-        runs = runs.unionAll(more)
+    cut = _holders(texts, undecided).mapInArrow(_cut_ranges(size, STEP), kind)
+    more, undecided = _settle(stored(cut, "ranges"))
+    open_texts = _holders(texts, undecided).mapInArrow(
+        _open_texts(size), f"id {id_type}, body bigint, first int, text binary, near bigint"
+    )
+    single = suffix_runs.repeated_strings(stored(open_texts, "open-texts"), size)
+    runs = runs.unionAll(more).unionAll(single.select("id", "body", "first", F.col("first").alias("last")))
     return runs.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
