@@ -228,6 +228,8 @@ def repeated_windows(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
         _open_texts(size), f"id {id_type}, body bigint, first int, text binary, near bigint"
     )
     single = suffix_runs.repeated_strings(stored(open_texts, "open-texts"), size)
+    # Stored, because Spark does not split common keys of a join in one stage with the merge.
+    single = stored(single, "repeated-windows")
     runs = runs.unionAll(more).unionAll(single.select("id", "body", "first", F.col("first").alias("last")))
     return runs.groupBy("id", "body").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
