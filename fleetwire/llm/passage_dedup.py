@@ -1,8 +1,11 @@
 """Remove passages that other documents hold in the same or almost the same words.
 
-A passage is a paragraph (one line) of twenty words or more. MinHash values over its
-five-word shingles are cut into bands, tuned so that of two passages at the similarity
-limit over 99 in 100 collide in some band. Colliding passages form provisional groups;
+A passage is a paragraph (one line) of twenty words or more, or several shorter lines in
+a row that together have as many, as in wrapped text, lists and verse. Where a row of
+short lines is cut depends on the words around the cut alone, so copies are cut alike
+wherever they stand. MinHash values over a passage's five-word shingles are cut into
+bands, tuned so that of two passages at the similarity limit over 99 in 100 collide in
+some band. Colliding passages form provisional groups;
 within a group the exact Jaccard similarity of the shingle sets decides which passages
 are really linked. Of each linked cluster the document with the smallest id keeps its
 passages, and the others lose theirs.
@@ -15,6 +18,7 @@ links instead of all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -62,26 +66,60 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def passages_of(text: str) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Line numbers and words, with A-Z in lower case, of every passage."""
+    short: list[tuple[int, list[bytes]]] = []
+    for number, line in enumerate(text.encode().lower().split(b"\n")):
+        words = line.split()
+        if len(words) >= MIN_WORDS:
+            yield from _joined(short)
+            short = []
+            yield [number], words
+        elif words:
+            short.append((number, words))
+    yield from _joined(short)
+
+
+def _joined(short: list[tuple[int, list[bytes]]]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Cut a row of short lines into passages of twenty words or more.
+
+    A passage ends with the line whose last words have the smallest hash among all line
+    ends less than twenty words away, the first of equal ones.
+    """
+    ends = list(accumulate(len(words) for _, words in short))
+    if not ends or ends[-1] < MIN_WORDS:
+        return
+    ranks = [xxhash.xxh64_intdigest(b" ".join(words[-2:])) for _, words in short]
+    start = low = high = 0
+    for i, end in enumerate(ends):
+        while ends[low] <= end - MIN_WORDS:
+            low += 1
+        while high < len(ends) and ends[high] < end + MIN_WORDS:
+            high += 1
+        is_cut = MIN_WORDS <= end <= ends[-1] - MIN_WORDS and low + ranks[low:high].index(min(ranks[low:high])) == i
+        if is_cut or i == len(ends) - 1:
+            yield [number for number, _ in short[start : i + 1]], [w for _, words in short[start : i + 1] for w in words]
+            start = i + 1
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, lines, digests, keys, texts = [], [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            for number, line in enumerate(text.encode().lower().split(b"\n")):
-                words = line.split()
-                if len(words) >= MIN_WORDS:
-                    plain = b" ".join(words)
-                    owners.append(row)
-                    lines.append(number)
-                    digests.append(xxhash.xxh3_128_digest(plain))
-                    keys.append(band_keys(shingles(words)))
-                    texts.append(plain)
+            for numbers, words in passages_of(text):
+                plain = b" ".join(words)
+                owners.append(row)
+                lines.append(numbers)
+                digests.append(xxhash.xxh3_128_digest(plain))
+                keys.append(band_keys(shingles(words)))
+                texts.append(plain)
         at = pa.array(owners, pa.int32())
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id").take(at), batch.column("body").take(at), pa.array(lines, pa.int32()),
+                batch.column("id").take(at), batch.column("body").take(at), pa.array(lines, pa.list_(pa.int32())),
                 pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(texts, pa.binary()),
             ],
-            ["id", "body", "line", "passage", "keys", "words"],
+            ["id", "body", "lines", "passage", "keys", "words"],
         )
 
 
@@ -167,7 +205,7 @@ def passage_keep_bitmaps(docs: DataFrame, limit: float = MIN_SIMILARITY) -> Data
     passages = stored(
         keyed(docs)
         .where("id is not null and text is not null")
-        .mapInArrow(_passages, f"id {id_type}, body bigint, line int, passage binary, keys array<bigint>, words binary"),
+        .mapInArrow(_passages, f"id {id_type}, body bigint, lines array<int>, passage binary, keys array<bigint>, words binary"),
         "passages",
     )
     clusters = passage_clusters(passages, limit)
@@ -177,8 +215,8 @@ def passage_keep_bitmaps(docs: DataFrame, limit: float = MIN_SIMILARITY) -> Data
     )
     keepers = held.groupBy("root").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")
     repeated = held.join(keepers, "root").select("passage", "keeper")
-    dropped = passages.select("id", "body", "line", "passage").join(repeated, "passage").where("id > keeper")
-    return keep_bitmaps(dropped.select("id", "body", "line"))
+    dropped = passages.select("id", "body", "lines", "passage").join(repeated, "passage").where("id > keeper")
+    return keep_bitmaps(dropped.select("id", "body", F.explode("lines").alias("line")))
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,10 @@ from fleetwire.llm import passage_dedup
 from tests.llm import corpus
 
 
-def plain(line):
-    return line.encode().lower().split()
-
-
 def brute_force(rows):
     """Removal by exact similarity of all pairs of passages."""
-    passages = sorted({b" ".join(plain(x)) for i, t in rows if i is not None for x in (t or "").split("\n") if len(plain(x)) >= 20})
+    held = [{n: b" ".join(words) for numbers, words in passage_dedup.passages_of(t or "") for n in numbers} if i is not None else {} for i, t in rows]
+    passages = sorted({p for of in held for p in of.values()})
     sets = [{tuple(p.split()[i : i + 5]) for i in range(len(p.split()) - 4)} for p in passages]
     root = list(range(len(passages)))
 
@@ -28,15 +25,14 @@ def brute_force(rows):
             if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
                 root[max(top(i), top(j))] = min(top(i), top(j))
     cluster = {p: top(i) for i, p in enumerate(passages)}
-    of = lambda line: cluster.get(b" ".join(plain(line)))
     keeper = {}
-    for i, t in rows:
-        for line in (t or "").split("\n") if i is not None else ():
-            keeper[of(line)] = min(i, keeper.get(of(line), i))
+    for (i, _), of in zip(rows, held):
+        for p in of.values():
+            keeper[cluster[p]] = min(i, keeper.get(cluster[p], i))
     out = []
-    for i, t in rows:
+    for (i, t), of in zip(rows, held):
         lines = (t or "").split("\n")
-        kept = [x for x in lines if i is None or of(x) is None or keeper[of(x)] == i]
+        kept = [x for n, x in enumerate(lines) if n not in of or keeper[cluster[of[n]]] == i]
         out.append((i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
     return Counter(out)
 
@@ -56,6 +52,27 @@ def test_report_equals_brute_force(spark, tmp_path, monkeypatch, part_size):
     assert Counter(map(tuple, passage_dedup.repeated_passage_report(spark, folder).collect())) == brute_force(rows)
 
 
+def test_passages_hold_every_long_line_and_cut_short_ones():
+    for _, text in corpus.documents():
+        lines = (text or "").split("\n")
+        found = list(passage_dedup.passages_of(text or ""))
+        numbers = [n for of, _ in found for n in of]
+        assert len(numbers) == len(set(numbers)) and {n for n, x in enumerate(lines) if len(x.encode().split()) >= 20} <= set(numbers)
+        for of, words in found:
+            assert len(words) >= 20 and words == " ".join(lines[n] for n in of).encode().lower().split()
+
+
+def test_copies_in_short_lines_are_removed(spark, tmp_path):
+    rng = random.Random(3)
+    verse = [corpus.words(rng, rng.randint(3, 12)) for _ in range(60)]
+    others = [[corpus.words(rng, rng.randint(3, 12)) for _ in range(15)] for _ in range(2)]
+    rows = [(1, "\n".join(verse)), (2, "\n".join(verse)), (3, "\n".join(others[0] + verse + others[1]))]
+    folder = corpus.write_tables(tmp_path, documents=corpus.frame(spark, rows))
+    removed = {r.doc_id: r.n_removed for r in passage_dedup.repeated_passage_report(spark, folder).collect()}
+    # Within other lines only the passages at both ends of the copy may differ.
+    assert removed[1] == 0 and removed[2] == 60 and 40 <= removed[3] <= 60
+
+
 def test_bands_catch_pairs_at_the_limit():
     rng = random.Random(8)
     caught = 0
