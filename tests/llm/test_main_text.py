@@ -25,17 +25,30 @@ def test_page_without_article_element():
     assert main_text.main_text(page).split("\n") == [*prose[:2], "Short one.", *prose[2:]]
 
 
+def test_wrappers_of_whole_pages():
+    prose = [corpus.words(random.Random(i), 30) for i in range(4)]
+    text = "".join(f"<p>{p}</p>" for p in prose)
+    menu = '<nav><a href="/">Home</a></nav><div class="ad">Buy now</div>'
+    for start, end in [('<div class="content-sidebar-wrap">', "</div>"), ("<form>", "</form>"), ('<div id="no-comments">', "</div>")]:
+        for inner in ("main", "article", "div"):
+            page = f"<body>{start}{menu}<{inner}>{text}</{inner}><footer>{prose[0]}</footer>{end}</body>"
+            assert main_text.main_text(page).split("\n") == prose
+    for area in ("nav", "footer", "aside", 'div class="comments-area"'):
+        assert main_text.main_text(f"<{area}><article>{text}</article></{area.split()[0]}>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(60):
         n = rng.randint(1, 8)
         gains = [rng.uniform(-3, 3) for _ in range(n)]
         edges = [(a, b, rng.uniform(0, 2)) for a, b in itertools.combinations(range(n), 2) if rng.random() < 0.5]
+        one_way = [(a, b, rng.uniform(0, 2)) for a, b in itertools.permutations(range(n), 2) if rng.random() < 0.2]
         cost = lambda keep: sum(max(g, 0) if not k else max(-g, 0) for g, k in zip(gains, keep)) + sum(
             w for a, b, w in edges if keep[a] != keep[b]
-        )
+        ) + sum(w for a, b, w in one_way if keep[a] and not keep[b])
         best = min(cost(keep) for keep in itertools.product([True, False], repeat=n))
-        assert abs(cost(main_text.minimum_cut(gains, edges)) - best) < 1e-9
+        assert abs(cost(main_text.minimum_cut(gains, edges, one_way)) - best) < 1e-9
 
 
 def test_odd_pages(spark, tmp_path):
