@@ -37,6 +37,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 
 BOILERPLATE_TAGS = set("head nav header footer aside menu dialog".split())
 CONTENT_TAGS = {"article", "main"}
+#: Breaks that may hold other blocks, with the tags that end them when left open.
+ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 #: Words in class, id or role that cast doubt on an element or speak for it.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb "
@@ -108,8 +110,9 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
         nonlocal count
         _, outer, container, area = open_tags[-1]
         place, doubt = _place(tag, attributes, outer, area > 0)
-        count += 1
-        open_tags.append((tag, place, count, area if doubt is None else count * doubt))
+        if tag in CONTAINERS or doubt or place < outer:
+            count += 1
+            open_tags.append((tag, place, count, area if doubt is None else count * doubt))
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -124,11 +127,11 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
             text.append(" ")
         elif tag in BREAKS or tag in CONTAINERS:
             end_block()
-            if tag in BREAKS:
-                continue
+            while open_tags[-1][0] in BREAKS and tag in ITEMS.get(open_tags[-1][0], {tag}):
+                open_tags.pop()
             if not token["close"]:
                 open_tag(tag, token["rest"])
-            elif any(opened[0] == tag for opened in open_tags):
+            elif tag in CONTAINERS and any(opened[0] == tag for opened in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
     text.append(html.unescape(page[at:]))
@@ -138,10 +141,8 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
 
 def content_cost(line: str, place: float, linked: int) -> float:
     """What the block says for being content, less what it says against it."""
-    if place:
-        return place
     words = line.count(" ") + 1
-    return min(words, 40) / 10 - 1 - 4 * linked / len(line)
+    return place + min(words, 40) / 10 - 1 - 4 * linked / len(line)
 
 
 def minimum_cut(

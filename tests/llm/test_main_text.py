@@ -37,6 +37,16 @@ def test_wrappers_of_whole_pages():
         assert main_text.main_text(f"<{area}><article>{text}</article></{area.split()[0]}>") == ""
 
 
+def test_doubtful_blocks_inside_an_article():
+    prose = [corpus.words(random.Random(i), 30) for i in range(4)]
+    share = '<p><a href="/a">Tweet</a> <a href="/b">Send by mail</a></p>'
+    page = (
+        f'<article><h1>Title</h1><p>{prose[0]}</p><p class="advert">{prose[3]}</p><p>{prose[1]}</p>'
+        f'<ul><li>One<li class="promo"><p>Buy now</p><li>Two</ul><div class="notice">{prose[3]}</div><p>{prose[2]}</p>{share}</article>'
+    )
+    assert main_text.main_text(page).split("\n") == ["Title", prose[0], prose[1], "One", "Two", prose[2]]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(60):
