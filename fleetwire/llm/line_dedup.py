@@ -31,7 +31,6 @@ MIN_KEY_CHARS = 10
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 DROPPED, OPEN, HEAD = 0, 1, 2
-_MARKED = "kind int, id bigint, body bigint, line int, h1 bigint, h2 bigint, first_id bigint"
 
 
 def _line_keys(min_key_chars: int):
@@ -127,16 +126,23 @@ def line_keep_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> Da
     lines = keyed(docs).where("id is not null and text is not null").mapInPandas(
         _line_keys(min_key_chars), "id bigint, body bigint, line int, h1 bigint, h2 bigint"
     )
+    return keep_bitmaps(later_copies(lines))
+
+
+def later_copies(lines: DataFrame) -> DataFrame:
+    """``id``, ``body`` and ``line`` where an earlier document holds the key (``h1``, ``h2``)."""
+    id_type = lines.schema["id"].dataType.simpleString()
+    schema = f"kind int, id {id_type}, body bigint, line int, h1 bigint, h2 bigint, first_id {id_type}"
+    lines = lines.select("id", "body", "line", "h1", "h2")
     in_order = lines.repartitionByRange("h1", "h2", "id", "line").sortWithinPartitions("h1", "h2", "id", "line")
-    marked = stored(in_order.mapInPandas(_mark_later_copies, _MARKED), "line-marks")
+    marked = stored(in_order.mapInPandas(_mark_later_copies, schema), "line-marks")
     # Two rows a partition at most, whatever the input, so a broadcast is safe.
     heads = marked.where(F.col("kind") == HEAD).groupBy("h1", "h2").agg(F.min("first_id").alias("holder"))
     opened = (
         marked.where(F.col("kind") == OPEN).join(F.broadcast(heads), ["h1", "h2"]).where("id <> holder")
     )
     columns = ["id", "body", "line"]
-    dropped = marked.where(F.col("kind") == DROPPED).select(columns).unionAll(opened.select(columns))
-    return keep_bitmaps(dropped)
+    return marked.where(F.col("kind") == DROPPED).select(columns).unionAll(opened.select(columns))
 
 
 def keep_bitmaps(dropped: DataFrame) -> DataFrame:

@@ -13,10 +13,16 @@ passages, and the others lose theirs.
 Every distinct passage is compared once, however many copies it has. Large groups are
 cut into cells, pairs of hash-dealt parts, and a cell returns a spanning forest of its
 links instead of all pairs.
+
+Text may also recur inside longer paragraphs, or with its line breaks moved. For that,
+runs of twenty words are chosen by content across all lines, and a document loses the
+words of every chosen run that an earlier document holds too. Up to 19 words at either
+end of such a repeat may stay.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -26,11 +32,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwire._workers import ship_by_value
 from fleetwire.llm.components import connected_components, merge_labels
-from fleetwire.llm.line_dedup import keep_bitmaps, without_lines
-from fleetwire.llm.rows import keyed, stored
+from fleetwire.llm.line_dedup import later_copies
+from fleetwire.llm.rows import join_by_row, keyed, packed, stored
 from fleetwire.sources.tables import read_table
 
 MIN_WORDS = 20
@@ -41,6 +48,8 @@ BANDS, BAND_VALUES = 8, 3
 #: Most passages in one part of a group; a cell holds two parts.
 PART_SIZE = 512
 
+_SPACED_WORD = re.compile(rb"\s*\S+")
+
 _RANDOM = np.random.default_rng(11)
 _WORD = _RANDOM.integers(1, 2**62, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SCALE = _RANDOM.integers(1, 2**62, size=(BANDS * BAND_VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -195,12 +204,8 @@ def passage_clusters(passages: DataFrame, limit: float = MIN_SIMILARITY) -> Data
     return connected_components(links)
 
 
-def passage_keep_bitmaps(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
-    """Lines to keep of each document that loses passages, see ``line_dedup``.
-
-    Rows without an id or a text neither lose passages nor claim them; passages that
-    recur only within one document stay.
-    """
+def repeated_passage_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
+    """``id``, ``body`` and ``line`` of all lines in passages that documents lose."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     passages = stored(
         keyed(docs)
@@ -216,13 +221,95 @@ def passage_keep_bitmaps(docs: DataFrame, limit: float = MIN_SIMILARITY) -> Data
     keepers = held.groupBy("root").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")
     repeated = held.join(keepers, "root").select("passage", "keeper")
     dropped = passages.select("id", "body", "lines", "passage").join(repeated, "passage").where("id > keeper")
-    return keep_bitmaps(dropped.select("id", "body", F.explode("lines").alias("line")))
+    return dropped.select("id", "body", F.explode("lines").alias("line"))
+
+
+def parts_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each chosen run of twenty words, and two hashes of each run.
+
+    Of any twenty runs that start one word apart, the one with the smallest hash is
+    chosen, so equal text of 39 words or more has a chosen run in common wherever it
+    stands. The first and last run of a text are chosen too.
+    """
+    words = text.encode().lower().split()
+    n = len(words) - MIN_WORDS + 1
+    if n < 1:
+        return np.zeros(0, dtype=np.int32), np.zeros((2, 0), dtype=np.int64)
+    h = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    runs = np.zeros((2, n), dtype=np.uint64)
+    for i in range(MIN_WORDS):
+        runs = runs * _SCALE[:2] + h[i : i + n]
+    runs ^= runs >> np.uint64(31)
+    lowest = np.lib.stride_tricks.sliding_window_view(runs[0], min(n, MIN_WORDS)).argmin(axis=1)
+    chosen = np.unique(np.concatenate([[0, n - 1], lowest + np.arange(len(lowest))]))
+    return chosen.astype(np.int32), runs[:, chosen].view(np.int64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [parts_of(text) for text in batch.column("text").to_pylist()]
+        if found:
+            at = pa.array(np.repeat(np.arange(len(found)), [len(starts) for starts, _ in found]))
+            h1, h2 = np.concatenate([hashes for _, hashes in found], axis=1)
+            starts = np.concatenate([starts for starts, _ in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(at), batch.column("body").take(at), *map(pa.array, (starts, h1, h2))],
+                ["id", "body", "line", "h1", "h2"],
+            )
+
+
+def repeated_parts(docs: DataFrame) -> DataFrame:
+    """``id``, ``body`` and ``start``, the first of twenty words that an earlier document holds."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    parts = keyed(docs).where("id is not null and text is not null")
+    parts = parts.mapInArrow(_parts, f"id {id_type}, body bigint, line int, h1 bigint, h2 bigint")
+    return later_copies(parts).withColumnRenamed("line", "start")
+
+
+def without_parts(text: str, lines: list[int], starts: list[int]) -> tuple[str, int, int]:
+    """The text that stays, its lines before, and how many of them are gone as a whole."""
+    dropped, kept, at = set(lines), [], 0
+    before = text.encode().split(b"\n")
+    gone = np.zeros(sum(len(line.split()) for line in before) + 1, dtype=np.int64)
+    np.add.at(gone, starts, 1)
+    np.add.at(gone, np.asarray(starts, dtype=np.int64) + MIN_WORDS, -1)
+    gone = np.cumsum(gone) > 0
+    for number, line in enumerate(before):
+        n = len(line.split())
+        here = gone[at : at + n]
+        at += n
+        if number in dropped or n and here.all():
+            continue
+        if here.any():
+            line = b"".join(word for word, out in zip(_SPACED_WORD.findall(line), here) if not out).strip()
+        kept.append(line)
+    return b"\n".join(kept).decode(), len(before), len(before) - len(kept)
+
+
+@F.pandas_udf(T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
+def _keep_rest(texts: pd.Series, lines: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    rows = (
+        (text, (text or "").count("\n") + 1, 0) if dropped is None else without_parts(text, dropped, begun)
+        for text, dropped, begun in zip(texts, lines, starts)
+    )
+    return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+
+
+def without_repeats(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
+    """Every row of ``docs`` as ``row``, and ``kept``: its text, lines and dropped lines.
+
+    Rows without an id or a text neither lose passages nor claim them; passages that
+    recur only within one document stay.
+    """
+    none = F.lit(None).cast("int")
+    lost = repeated_passage_lines(docs, limit).withColumn("start", none).unionByName(repeated_parts(docs).withColumn("line", none))
+    lost = lost.groupBy("id", "body").agg(F.collect_list("line").alias("lines"), F.collect_list("start").alias("starts"))
+    return join_by_row(packed(docs), lost).select("row", _keep_rest("row.text", "lines", "starts").alias("kept"))
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs before and removed, and a digest of what stays, per document."""
-    docs = read_table(spark, tables_dir, "documents")
-    return without_lines(docs, passage_keep_bitmaps(docs)).select(
+    """Paragraphs before and removed as a whole, and a digest of what stays, per document."""
+    return without_repeats(read_table(spark, tables_dir, "documents")).select(
         "row.doc_id",
         F.col("kept.n_lines").alias("n_paragraphs"),
         F.col("kept.n_dropped").alias("n_removed"),

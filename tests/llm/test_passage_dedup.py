@@ -29,10 +29,22 @@ def brute_force(rows):
     for (i, _), of in zip(rows, held):
         for p in of.values():
             keeper[cluster[p]] = min(i, keeper.get(cluster[p], i))
+    first, runs = {}, []
+    for i, t in rows:
+        words = (t or "").encode().lower().split()
+        runs.append({int(s): tuple(words[s : s + 20]) for s in passage_dedup.parts_of(t or "")[0]} if i is not None else {})
+        for run in runs[-1].values():
+            first[run] = min(i, first.get(run, i))
     out = []
-    for (i, t), of in zip(rows, held):
-        lines = (t or "").split("\n")
-        kept = [x for n, x in enumerate(lines) if n not in of or keeper[cluster[of[n]]] == i]
+    for (i, t), of, mine in zip(rows, held, runs):
+        lines, kept, at = (t or "").split("\n"), [], 0
+        gone = {w for s, run in mine.items() if first[run] < i for w in range(s, s + 20)}
+        for n, line in enumerate(lines):
+            here = range(at, at := at + len(line.encode().split()))
+            if n in of and keeper[cluster[of[n]]] != i or here and gone.issuperset(here):
+                continue
+            stays = [w for w, k in zip(line.split(), here) if k not in gone]
+            kept.append(line if len(stays) == len(here) else " ".join(stays))
         out.append((i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
     return Counter(out)
 
@@ -73,6 +85,18 @@ def test_copies_in_short_lines_are_removed(spark, tmp_path):
     assert removed[1] == 0 and removed[2] == 60 and 40 <= removed[3] <= 60
 
 
+def test_repeats_inside_longer_lines_are_removed(spark, tmp_path):
+    rng = random.Random(4)
+    shared, wrapped = corpus.words(rng, 50).split(), corpus.words(rng, 100).split()
+    around = [corpus.words(rng, 40) for _ in range(4)]
+    moved = "\n".join(" ".join(wrapped[i : i + 30]) for i in range(0, 100, 30))
+    texts = [f"{around[0]} {' '.join(shared)} {around[1]}", f"{around[2]} {' '.join(shared)} {around[3]}", " ".join(wrapped), moved]
+    docs = corpus.frame(spark, list(enumerate(texts)))
+    kept = {r.doc_id: r.text for r in passage_dedup.without_repeats(docs).select("row.doc_id", "kept.text").collect()}
+    assert kept[0] == texts[0] and kept[2] == texts[2] and kept[3] == ""
+    assert kept[1].startswith(around[2]) and kept[1].endswith(around[3]) and len(kept[1].split()) <= 80 + 30
+
+
 def test_bands_catch_pairs_at_the_limit():
     rng = random.Random(8)
     caught = 0
