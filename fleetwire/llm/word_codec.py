@@ -15,10 +15,12 @@ import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain, pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +35,13 @@ MODEL_FILE = "word_bpe_49k.json"
 BATCH = 256
 #: Tokens of known words that a task keeps; beyond that it starts to collect anew.
 MAX_KNOWN_TOKENS = 500_000
+_PRINTABLE = "".join(map(chr, range(33, 127)))
+_ENCODED = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", "string")
 # Byte-level vocabularies write the bytes up to 32 as the characters from 256 on.
 _WHITE_SPACE = {chr(256 + byte) for byte in b" \t\n\x0b\x0c\r"}
 
 
-class FragmentEncoder:
+class WordEncoder:
     """Ids of single words, merged fragment by fragment."""
 
     def __init__(self, tokenizer: str):
@@ -54,42 +58,71 @@ class FragmentEncoder:
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # For printable ASCII the normaliser works character by character, and the pattern
+        # that cuts words into pieces means the same to any regex library.
+        split = next(p for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.ascii_pieces = regex.compile(rf"\n|{split['pattern']['Regex']}")
+        self.ascii_plain = str.maketrans(_PRINTABLE, self.library.normalizer.normalize_str(_PRINTABLE))
 
-    def fragments(self, word: str) -> list[str]:
-        """``word`` (one character a byte) cut wherever no token can lie across."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    def ids(self, word: str) -> list[int]:
-        """Token ids of a text without white space; names of special tokens give their ids."""
-        found = []
-        for part in self.special_pattern.split(word):
-            if part in self.special:
-                found.append(self.special[part])
-                continue
-            plain = self.library.normalizer.normalize_str(part)
-            for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(plain):
-                *first, last = self.fragments(piece)
-                for fragment in first:
-                    found += [token.id for token in self.word_start.tokenize(fragment)]
-                found += [token.id for token in self.word_end.tokenize(last)]
-        return found
+    def fragments(self, piece: str) -> list[str]:
+        """``piece`` (one character a byte) cut wherever no token can lie across."""
+        cuts = [i for i, pair in enumerate(map(add, piece, piece[1:]), 1) if pair not in self.joined]
+        return [piece[start:end] for start, end in pairwise([0, *cuts, len(piece)])]
+
+    def piece_ids(self, piece: str) -> list[int]:
+        *first, last = self.fragments(piece)
+        ids = [token.id for fragment in first for token in self.word_start.tokenize(fragment)]
+        return ids + [token.id for token in self.word_end.tokenize(last)]
+
+    def pieces(self, word: str) -> list[str]:
+        """What the vocabulary's rules make of a text without special tokens."""
+        plain = self.library.normalizer.normalize_str(word)
+        return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+
+
+class _Pieces(dict):
+    """Ids of the pieces met so far."""
+
+    def __init__(self, encoder: WordEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> list[int]:
+        self[piece] = ids = self.encoder.piece_ids(piece)
+        return ids
 
 
 class _KnownWords(dict):
     """Numbers of the words met so far; word ``n`` has the tokens ``ids[ends[n]:ends[n + 1]]``."""
 
-    def __init__(self, encoder: FragmentEncoder):
-        self.encoder, self.ids, self.ends = encoder, array("i"), array("q", [0])
-
-    def __missing__(self, word: bytes) -> int:
-        self.ids.extend(self.encoder.ids(word.decode(errors="replace")))
-        self.ends.append(len(self.ids))
-        self[word] = number = len(self)
-        return number
+    def __init__(self, encoder: WordEncoder):
+        self.encoder, self.piece_ids = encoder, _Pieces(encoder)
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def learn(self, words: set[bytes]) -> None:
+        plain, others = [], []
+        for word in words:
+            text = word.decode(errors="replace")
+            is_plain = text.isascii() and text.isprintable() and not self.encoder.special_pattern.search(text)
+            (plain if is_plain else others).append((word, text))
+        lines = "".join(f"{text}\n" for _, text in plain).translate(self.encoder.ascii_plain)
+        for piece in self.encoder.ascii_pieces.findall(lines):
+            if piece == "\n":
+                self.ends.append(len(self.ids))
+            else:
+                self.ids.extend(self.piece_ids[piece])
+        for _, text in others:
+            for part in self.encoder.special_pattern.split(text):
+                if part in self.encoder.special:
+                    self.ids.append(self.encoder.special[part])
+                else:
+                    for piece in self.encoder.pieces(part):
+                        self.ids.extend(self.piece_ids[piece])
+            self.ends.append(len(self.ids))
+        self.update(zip((word for word, _ in plain + others), range(len(self), len(self.ends))))
 
     def encode(self, texts: list[bytes | None]) -> pa.ListArray:
         words = [text.split() if text else () for text in texts]
+        self.learn(set(chain.from_iterable(words)) - self.keys())
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         ids, ends = np.frombuffer(self.ids, np.int32), np.frombuffer(self.ends, np.int64)
         lengths = np.diff(ends)[numbers]
@@ -99,19 +132,33 @@ class _KnownWords(dict):
         return pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), pa.array(tokens, pa.int32()))
 
 
+def _token_strings(tokenizer: str) -> pa.Array:
+    library = tokenizers.Tokenizer.from_str(tokenizer)
+    return pa.array([library.id_to_token(i) for i in range(library.get_vocab_size())])
+
+
+def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ends = pc.subtract(ids.offsets, ids.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), " ")
+
+
 def encoded(text: Column, tokenizer: str) -> Column:
-    """Token ids of ``text``; a missing text has none. ``tokenizer`` is the vocabulary file's content."""
+    """A struct of ``token_ids`` and ``decoded``, the text that these ids stand for.
+
+    A missing text has no ids. ``tokenizer`` is the content of the vocabulary's file.
+    """
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(_ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _KnownWords(FragmentEncoder(tokenizer))
+        known, tokens = _KnownWords(WordEncoder(tokenizer)), _token_strings(tokenizer)
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
+            ids, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
             for start in range(0, len(batch), BATCH):
-                parts.append(known.encode(batch[start : start + BATCH].cast(pa.binary()).to_pylist()))
+                ids.append(known.encode(batch[start : start + BATCH].cast(pa.binary()).to_pylist()))
+                texts.append(_decode(ids[-1], tokens))
                 if len(known.ids) > MAX_KNOWN_TOKENS:
                     known = _KnownWords(known.encoder)
-            yield pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(texts)], ["token_ids", "decoded"])
 
     return run(text)
 
@@ -121,16 +168,9 @@ def decoded(token_ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = tokenizers.Tokenizer.from_str(tokenizer)
-        tokens = pa.array([library.id_to_token(i) for i in range(library.get_vocab_size())])
+        tokens = _token_strings(tokenizer)
         for batch in batches:
-            parts = [pa.array([], pa.string())]
-            for start in range(0, len(batch), BATCH):
-                ids = batch[start : start + BATCH]
-                ends = pc.subtract(pa.array(ids.offsets), ids.offsets[0])
-                lists = pa.ListArray.from_arrays(ends, tokens.take(ids.flatten()))
-                parts.append(pc.binary_join(lists, " "))
-            yield pa.concat_arrays(parts)
+            yield _decode(batch, tokens)
 
     return run(token_ids)
 
@@ -144,8 +184,8 @@ def read_tokenizer(folder: str | None = None) -> str:
 def with_word_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded``; columns of these names are replaced."""
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
-    rows = docs.select(F.struct(*docs.columns).alias("row"), encoded(F.col("text"), tokenizer).alias("token_ids"))
-    return rows.select(*kept, "token_ids", decoded(F.col("token_ids"), tokenizer).alias("decoded"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), encoded(F.col("text"), tokenizer).alias("encoded"))
+    return rows.select(*kept, "encoded.*")
 
 
 def word_token_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,16 +32,17 @@ def test_same_as_the_library_on_whole_texts(tokenizer, spark, data_root):
     docs = corpus.frame(spark, rows).withColumns({"token_ids": F.lit(1), "row": F.lit(2), "Decoded": F.lit(3)})
     out = codec.with_word_tokens(docs, tokenizer)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "row", "token_ids", "decoded"]
-    found, library = out.collect(), tokenizers.Tokenizer.from_str(tokenizer)
+    found = out.withColumn("again", codec.decoded(F.col("token_ids"), tokenizer)).collect()
+    library = tokenizers.Tokenizer.from_str(tokenizer)
     assert len(found) == len(rows)
     for row in found:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids, row.text
-        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.again == library.decode(ids, skip_special_tokens=False)
 
 
 def test_fragments_are_cut_where_no_token_joins_two_bytes(tokenizer):
-    encoder = codec.FragmentEncoder(tokenizer)
+    encoder = codec.WordEncoder(tokenizer)
     assert encoder.fragments("hello") == ["hello"]
     parts = encoder.fragments("qzxjvqwk" * 20)
     assert len(parts) > 20 and "".join(parts) == "qzxjvqwk" * 20
@@ -65,4 +66,4 @@ def test_empty_table(tokenizer, spark):
 def test_vocabularies_with_spaces_inside_tokens_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         with pytest.raises(ValueError, match="white space"):
-            codec.FragmentEncoder(file.read())
+            codec.WordEncoder(file.read())
