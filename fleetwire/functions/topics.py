@@ -198,17 +198,3 @@ def topic_matches_filter(topic: str, topic_filter: str) -> bool:
         if i >= len(t_levels) or (lv != "+" and lv != t_levels[i]):
             return False
     return len(t_levels) == len(f_levels)
-
-
-def filters_overlap(a: str, b: str) -> bool:
-    """Could some topic match both valid filters?"""
-    la, lb = validate_filter(a).split("/"), validate_filter(b).split("/")
-    for x, y in zip(la, lb):
-        if "#" in (x, y):
-            return True
-        if x != y and "+" not in (x, y):
-            return False
-    if len(la) == len(lb):
-        return True
-    longer = la if len(la) > len(lb) else lb
-    return longer[min(len(la), len(lb))] == "#"

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from ..functions import payloads as P
 from ..functions import topics as TP
 from ..operators import tracks as TR
-from ..session import new_run_dir
+from ..session import new_run_dir, resumable_dir
 from ..sources import archive as A
 from ..sources import broker as B
+from ..sources.files import make_folder
 from ..sources.spool import SpoolClient, read_sent
 from ..sources.tables import read_table
 from ..streaming.counts import drain
@@ -130,14 +131,14 @@ def next_attempts(outbox: DataFrame, log: DataFrame, base_s: int = 30) -> DataFr
     """When to send each message again that was tried without success.
 
     The wait after the last receipt is ``base_s`` seconds and doubles with every
-    further try. Only queued, non-empty lines have a next attempt.
+    further try, up to the 32nd. Only queued, non-empty lines have a next attempt.
     """
     tried = log.groupBy("message_id").agg(
         F.count_distinct("attempt").cast("int").alias("tries"),
         F.max("reported_at").alias("last_reported_at"),
         F.bool_or(F.col("status") == "success").alias("_delivered"),
     )
-    wait_us = F.pow(F.lit(2.0), F.col("tries") - 1).cast("long") * (base_s * 1_000_000)
+    wait_us = F.pow(F.lit(2.0), F.least(F.col("tries") - 1, F.lit(31))).cast("long") * (base_s * 1_000_000)
     return (
         outbox.filter(F.col("line") != "").select("message_id", "topic")
         .join(tried.filter(~F.coalesce("_delivered", F.lit(False))).drop("_delivered"), "message_id")
@@ -222,16 +223,15 @@ BROKER_OPTION_KEYS = {
 }
 
 
-def broker_settings(spark: SparkSession, job: str) -> tuple[object, dict, str | None]:
+def broker_settings(spark: SparkSession, run: str) -> tuple[object, dict, str | None]:
     """``(client, options, spool)`` for a publishing job: the configured
     client (an import path) and its connection options, or the spool client
-    on a fresh spool folder, whose path is returned as ``spool``."""
+    on a spool in the job's folder ``run``, whose path is returned as ``spool``."""
     client = spark.conf.get(BROKER_CLIENT_KEY, None)
     if client:
         options = {k: spark.conf.get(key, None) for k, key in BROKER_OPTION_KEYS.items()}
         return client, options, None
-    spool = new_run_dir(spark, f"{job}_spool")
-    return SpoolClient, {"spool": spool}, spool
+    return SpoolClient, {"spool": f"{run}/spool"}, f"{run}/spool"
 
 
 def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     fails if any send fails. The result is what the broker was sent when it
     is a spool, else the messages as published."""
     messages = encode_messages(_outbox(spark, tables_dir), send_at())
-    client, options, spool = broker_settings(spark, "publish_outbox")
+    client, options, spool = broker_settings(spark, new_run_dir(spark, "publish_outbox"))
     B.publish(messages, client, **options)
     if spool is None:
         return messages
@@ -249,26 +249,27 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send queued lines as the outbox grows, from a checkpointed stream.
 
-    Runs until all that is queued has been sent, and fails when a send fails. Lines of
-    a committed batch are never sent again after a restart; a batch that was cut off
-    may repeat its messages unchanged. Returns the messages as ``publish_outbox`` does.
+    Runs until all that is queued has been sent, and fails when a send fails. With
+    ``spark.fleetwire.state.dir`` set, the next run goes on after the last committed
+    batch, whose lines are never sent again; a batch that was cut off may repeat its
+    messages unchanged. Returns all messages sent so far, as ``publish_outbox`` does.
     """
     schema = _outbox(spark, tables_dir).schema
-    outbox = spark.readStream.schema(schema).option("pathGlobFilter", "outbox.parquet").parquet(tables_dir)
-    client, options, spool = broker_settings(spark, "publish_outbox_stream")
-    checkpoint = f"{new_run_dir(spark, 'publish_outbox_stream')}/checkpoint"
-    drain(B.publish_stream(encode_messages(outbox, send_at()), client, checkpoint, **options))
+    outbox = spark.readStream.schema(schema).option("pathGlobFilter", "outbox*.parquet").parquet(tables_dir)
+    run = resumable_dir(spark, "publish_outbox_stream")
+    client, options, spool = broker_settings(spark, run)
+    drain(B.publish_stream(encode_messages(outbox, send_at()), client, f"{run}/checkpoint", **options))
     if spool is None:
         return encode_outbox_messages(spark, tables_dir)
-    return read_sent(spark, spool).select("message_id", "topic", "qos", "payload").distinct()
+    return read_sent(spark, spool).select("message_id", "topic", "qos", "payload")
 
 
 def publish_with_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send every queued line and keep one receipt per message (success,
     failure or timeout with its time), written once and read back."""
     messages = encode_messages(_outbox(spark, tables_dir), send_at())
-    client, options, _ = broker_settings(spark, "publish_with_receipts")
     run = new_run_dir(spark, "publish_with_receipts")
+    client, options, _ = broker_settings(spark, run)
     return B.publish_receipts(messages, f"{run}/receipts", client, **options)
 
 
@@ -281,6 +282,24 @@ def land_subscriptions(
     return A.land_messages(B.subscribe(spark, topics, client, **options), archive, checkpoint, trigger)
 
 
+def archive_subscriptions(
+    spark: SparkSession, subscriptions: DataFrame, consumer: str, client, options: dict, folder: str
+) -> DataFrame:
+    """Archive what the broker holds for all valid subscriptions of ``consumer``; the archive as a table.
+
+    Every message is stored under ``folder`` before it is confirmed to the broker, and
+    archived once per ``message_id``, however often it is delivered. Calling this again
+    with the same folder adds what has come since, also after a failed run.
+    """
+    own = subscriptions.filter((F.col("client_id") == consumer) & TP.filter_problem("topic_filter").isNull())
+    # The connection has to name each of its filters, so one consumer's filters come to the driver.
+    filters = [row.topic_filter for row in own.select("topic_filter").distinct().collect()]
+    make_folder(spark, f"{folder}/archive")
+    options = dict(options, client_id=consumer, journal=f"{folder}/received")
+    drain(land_subscriptions(spark, filters, client, options, f"{folder}/archive", f"{folder}/checkpoint"))
+    return A.read_archive(spark, f"{folder}/archive")
+
+
 # Receipts with exact repeats removed, each with its status tie-break rank.
 _RANKED_LOG = """
     SELECT *, CASE status WHEN 'success' THEN 3 WHEN 'timeout' THEN 2 WHEN 'failure' THEN 1 ELSE 0 END AS rk

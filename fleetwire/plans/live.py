@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import payloads as P
 from ..operators import messages as M
 from ..operators import tracks as TR
-from ..session import new_run_dir
+from ..session import resumable_dir
 from ..sources import archive as A
 from ..sources import broker as B
 from ..sources.spool import read_sent
@@ -50,7 +50,7 @@ def speeding_alerts(messages: DataFrame, devices: DataFrame) -> DataFrame:
     start = (F.floor(cols["track_ms"] / F.lit(ALERT_INTERVAL_MS)) * ALERT_INTERVAL_MS).alias("start")
     fast = (
         M.track_messages(messages)
-        .filter(cols["is_valid"] & (cols["speed_mph"] > SPEEDING_MPH))
+        .filter(cols["is_valid"] & (cols["speed_mph"] > SPEEDING_MPH) & cols["track_ms"].isNotNull())
         .select(P.clean_device_id(cols["device_id"]).alias("device_id"), start)
         .dropDuplicates(["device_id", "start"])
     )
@@ -63,32 +63,38 @@ def speeding_alerts(messages: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _send(stream: DataFrame, job: str) -> DataFrame:
+def _send(stream: DataFrame, run: str) -> DataFrame:
     """Publish all of a stream; ``message_id, topic, line`` as the broker received them.
 
     Messages sent to a real broker cannot be read back, so there the result is empty.
     """
     spark = stream.sparkSession
-    client, options, spool = broker_settings(spark, job)
-    drain(B.publish_stream(stream, client, f"{new_run_dir(spark, job)}/checkpoint", **options))
+    client, options, spool = broker_settings(spark, run)
+    drain(B.publish_stream(stream, client, f"{run}/checkpoint", **options))
     if spool is None:
         return spark.createDataFrame([], "message_id long, topic string, line string")
-    return read_sent(spark, spool).select("message_id", "topic", P.decode_payload("payload").alias("line")).distinct()
+    return read_sent(spark, spool).select("message_id", "topic", P.decode_payload("payload").alias("line"))
 
 
 def replay_recorded_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived track messages sent again as live traffic, six hours later by the sender's clock."""
-    run = new_run_dir(spark, "replay_recorded_tracks")
+    """Archived track messages sent again as live traffic, six hours later by the sender's clock.
+
+    With ``spark.fleetwire.state.dir`` set, the next run sends only what was archived since.
+    """
+    run = resumable_dir(spark, "replay_recorded_tracks")
     A.land_batch(read_table(spark, tables_dir, "messages"), f"{run}/archive")
     recorded = A.read_messages(spark, f"{run}/archive", streaming=True)
-    return _send(replays(recorded, REPLAY_SHIFT_MS), "replay_recorded_tracks")
+    return _send(replays(recorded, REPLAY_SHIFT_MS), run)
 
 
 def publish_speeding_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts for speeding devices, sent to the operations topic of their region."""
-    stream = A.message_stream(spark, tables_dir, glob="messages.parquet")
+    """Alerts for speeding devices, sent to the operations topic of their region.
+
+    With ``spark.fleetwire.state.dir`` set, the next run knows which alerts were sent.
+    """
+    stream = A.message_stream(spark, tables_dir, glob="messages*.parquet")
     alerts = speeding_alerts(stream, read_table(spark, tables_dir, "devices"))
-    return _send(alerts, "publish_speeding_alerts").select("topic", "line")
+    return _send(alerts, resumable_dir(spark, "publish_speeding_alerts")).select("topic", "line")
 
 
 REFERENCE_SQL = {

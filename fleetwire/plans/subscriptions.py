@@ -46,7 +46,7 @@ def client_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Each subscription with the reason its filter is rejected (null if valid),
 # level by level: empty filter, a misplaced '#', a '+' sharing a level.
-_VALIDATED_SQL = """
+VALIDATED_SQL = """
     SELECT subscription_id, client_id, topic_filter, reason IS NULL AS is_valid, reason FROM (
         SELECT *, CASE
             WHEN topic_filter = '' THEN 'empty_filter'
@@ -57,27 +57,27 @@ _VALIDATED_SQL = """
         FROM (SELECT *, string_split(topic_filter, '/') AS lv FROM subscriptions))
 """
 # Does topic levels ``tl`` match filter levels ``fl``, level by level?
-_MATCH_SQL = """
+MATCH_SQL = """
     (CASE WHEN fl[-1] = '#' THEN len(tl) >= len(fl) - 1 ELSE len(tl) = len(fl) END)
     AND coalesce(list_bool_and(list_transform(fl, lambda x, i: x = '#' OR x = '+' OR x = tl[i])), true)
     AND NOT (fl[1] IN ('+', '#') AND starts_with(topic, '$'))
 """
 
 REFERENCE_SQL = {
-    "validate_topic_filters": _VALIDATED_SQL,
+    "validate_topic_filters": VALIDATED_SQL,
     "subscription_message_counts": f"""
         SELECT subscription_id, client_id, topic_filter,
-               coalesce(sum(CASE WHEN {_MATCH_SQL} THEN n END), 0)::BIGINT AS n
-        FROM (SELECT *, string_split(topic_filter, '/') AS fl FROM ({_VALIDATED_SQL}) WHERE is_valid)
+               coalesce(sum(CASE WHEN {MATCH_SQL} THEN n END), 0)::BIGINT AS n
+        FROM (SELECT *, string_split(topic_filter, '/') AS fl FROM ({VALIDATED_SQL}) WHERE is_valid)
         CROSS JOIN (SELECT topic, string_split(topic, '/') AS tl, count(*) AS n FROM messages GROUP BY topic)
         GROUP BY ALL
     """,
     "client_delivery_counts": f"""
-        WITH v AS (SELECT *, string_split(topic_filter, '/') AS fl FROM ({_VALIDATED_SQL}) WHERE is_valid),
+        WITH v AS (SELECT *, string_split(topic_filter, '/') AS fl FROM ({VALIDATED_SQL}) WHERE is_valid),
              m AS (SELECT DISTINCT message_id, topic, string_split(topic, '/') AS tl FROM messages)
         SELECT f.client_id, f.filters, coalesce(h.n, 0)::BIGINT AS n
         FROM (SELECT client_id, count(*) AS filters FROM v GROUP BY client_id) AS f
-        LEFT JOIN (SELECT client_id, count(DISTINCT message_id) AS n FROM v JOIN m ON {_MATCH_SQL}
+        LEFT JOIN (SELECT client_id, count(DISTINCT message_id) AS n FROM v JOIN m ON {MATCH_SQL}
                    GROUP BY client_id) AS h USING (client_id)
     """,
 }

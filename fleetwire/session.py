@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: Folder under which streaming jobs keep what they need to go on after a stop.
+STATE_DIR_KEY = "spark.fleetwire.state.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
@@ -35,6 +37,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, so that it names one place everywhere.
+
+    Without a scheme Spark means the cluster's default file system, and Python the local disk.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -49,7 +61,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return qualified(spark, root)
     if not _is_local(spark):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs that write"
@@ -57,7 +69,7 @@ def work_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="fleetwire-")
     spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return qualified(spark, root)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -66,3 +78,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def resumable_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which ``job`` finds its checkpoint again when it is started anew.
+
+    That is one folder per job under ``spark.fleetwire.state.dir``. Without this setting
+    every run is a first run and gets a fresh folder.
+    """
+    state = spark.conf.get(STATE_DIR_KEY, None)
+    return f"{qualified(spark, state)}/{job}" if state else new_run_dir(spark, job)

@@ -8,7 +8,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from fleetwire.functions.topics import filters_overlap, topic_matches, topic_matches_filter
+from fleetwire.functions.topics import topic_matches, topic_matches_filter
 from fleetwire.sources import broker as B
 from fleetwire.sources.spool import SpoolClient, read_sent
 from fleetwire.streaming.counts import drain
@@ -73,58 +73,28 @@ def test_receipts_record_every_outcome_once(spark):
     assert receipts.count() == len(ROWS)
 
 
-def test_subscription_stream_lands_each_message_once(spark):
-    spool = _spool()
+def test_subscription_goes_on_after_a_restart(spark, tmp_path):
+    spool, out = str(tmp_path / "spool"), str(tmp_path)
+
+    def run():
+        # Overlapping filters deliver a message once.
+        filters = ["ops/alerts/+", "fleet/+/+/replay", "ops/#"]
+        stream = B.subscribe(spark, filters, SpoolClient, journal=f"{out}/received", spool=spool)
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
+        drain(writer.trigger(availableNow=True).start(f"{out}/rows"), 300)
+        return sorted((r.topic, bytes(r.payload), r.received_by) for r in spark.read.parquet(f"{out}/rows").collect())
+
     B.publish(_outbound(spark), SpoolClient, spool=spool)
-    stream = B.subscribe(spark, ["ops/alerts/+", "fleet/+/+/replay"], SpoolClient, spool=spool)
-    out = tempfile.mkdtemp(prefix="subscribed-")
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{out}/rows")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(query, 300)
-    rows = spark.read.parquet(f"{out}/rows").collect()
-    got = sorted((r.topic, bytes(r.payload), r.received_by) for r in rows)
-    want = sorted(
-        (t, p, "fleetwire-0" if t.startswith("ops/") else "fleetwire-1")
-        for _, t, _, p in ROWS
-        if t != "other/topic"
-    )
-    assert got == want
-    assert len({r.message_id for r in rows}) == len(rows)
-
-    # A second run finds nothing new: the session has claimed every file.
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{out}/rows")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(query, 300)
-    assert spark.read.parquet(f"{out}/rows").count() == len(rows)
+    want = [(t, p, "fleetwire") for _, t, _, p in ROWS if t != "other/topic"]
+    assert run() == sorted(want)
+    assert run() == sorted(want)
+    B.publish(_outbound(spark).limit(3), SpoolClient, spool=spool)
+    assert run() == sorted(want + want[:3])
 
 
-def test_spool_drain_replays_a_tick():
-    spool = _spool()
-    client = SpoolClient({"spool": spool, "client_id": "s"})
-    for i in range(5):
-        client.send(i, "a/b", 0, b"p", 1.0)
-    client.close()
-    first = list(SpoolClient({"spool": spool, "client_id": "s"}).drain("a/#", 7, 100, 1.0))
-    again = list(SpoolClient({"spool": spool, "client_id": "s"}).drain("a/#", 7, 100, 1.0))
-    later = list(SpoolClient({"spool": spool, "client_id": "s"}).drain("a/#", 8, 100, 1.0))
-    assert len(first) == 5 and first == again and later == []
-
-
-def test_overlapping_filters_are_rejected(spark):
-    with pytest.raises(ValueError, match="overlap"):
-        B.subscribe(spark, ["fleet/+/TRK1/#", "fleet/east/+/replay"], SpoolClient, spool=_spool())
+def test_invalid_filters_are_rejected(spark, tmp_path):
     with pytest.raises(ValueError, match="invalid"):
-        B.subscribe(spark, ["fleet/#/x"], SpoolClient, spool=_spool())
+        B.subscribe(spark, ["fleet/#/x"], SpoolClient, journal=str(tmp_path), spool=_spool())
 
 
 TOPICS = ["a", "a/b", "a/b/c", "a//c", "/a", "", "$SYS/a", "b/a", "a/b/", "A/b"]
@@ -136,11 +106,3 @@ def test_python_matcher_agrees_with_column_matcher(spark):
     for f in FILTERS:
         spark_hits = {r.topic for r in df.filter(topic_matches("topic", f)).collect()}
         assert spark_hits == {t for t in TOPICS if topic_matches_filter(t, f)}, f
-
-
-def test_overlap_agrees_with_brute_force():
-    for a in FILTERS:
-        for b in FILTERS:
-            both = any(topic_matches_filter(t, a) and topic_matches_filter(t, b) for t in TOPICS)
-            if both:
-                assert filters_overlap(a, b), (a, b)

@@ -1,40 +1,162 @@
-"""What a subscription received survives a repeated tick, whole and in order."""
+"""Receiving loses and doubles nothing when tasks die, run twice or start again."""
 
-from datetime import datetime, timezone
+import sys
+import threading
+import time
+from datetime import datetime, timedelta, timezone
+
+import pyarrow as pa
+import pytest
+from pyspark import cloudpickle
 
 from fleetwire.operators import tracks
+from fleetwire.plans import delivery
 from fleetwire.plans import tracks as track_jobs
 from fleetwire.session import work_root
+from fleetwire.sources import archive as A
 from fleetwire.sources import broker as B
-from fleetwire.sources.journal import CHUNK_ROWS, recorded
+from fleetwire.sources.journal import CHUNK_ROWS, store_part
 from fleetwire.sources.spool import SpoolClient
-from fleetwire.streaming.counts import drain
-
-
-def test_repeated_tick_reads_the_record(tmp_path):
-    now = datetime.now(timezone.utc)
-    first = [(f"t/{i}", 1, False, False, b"%d" % i, now) for i in range(2 * CHUNK_ROWS + 3)]
-    later = iter([("t/new", 1, False, False, b"new", now)])
-    assert list(recorded(str(tmp_path), "s", 7, iter(first))) == first
-    assert list(recorded(str(tmp_path), "s", 7, later)) == first
-    # The repeated tick took nothing from the broker, so the next one gets it.
-    assert [r[0] for r in recorded(str(tmp_path), "s", 8, later)] == ["t/new"]
-    assert list(recorded(str(tmp_path), "s", 9, iter([]))) == []
-
-
-def test_one_run_receives_all_that_is_queued(spark, tmp_path):
-    spool = str(tmp_path / "spool")
-    rows = spark.range(12_000).selectExpr("id as message_id", "'a/b' as topic", "1 as qos", "cast(id as string) as payload")
-    for part in rows.randomSplit([1.0, 1.0], seed=3):
-        B.publish(part.repartition(2), SpoolClient, spool=spool)
-    query = (
-        B.subscribe(spark, ["a/+"], SpoolClient, spool=spool)
-        .writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/state")
-        .trigger(availableNow=True).start()
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def message(i: int) -> dict:
+    now = datetime(2026, 3, 2, 6, 0, i % 60, tzinfo=timezone.utc)
+    return dict(message_id=i, topic=f"t/{i % 3}", qos=1, dup=False, retained=False, payload=b"%d" % i, received_at=now, received_by=None)
+
+
+class Queue:
+    """Made up for the test: a broker that delivers parts of two messages until they are confirmed."""
+
+    confirmed: set = set()
+    dies_after = None  # parts that a connection confirms before it breaks
+    pause = None  # waited for before the second part is confirmed
+
+    def __init__(self, options):
+        self.left = self.dies_after
+
+    def receive(self, filters, receiver, receivers, wait_s):
+        for part in range(5):
+            if str(part) not in self.confirmed:
+                yield str(part), iter([message(2 * part), message(2 * part + 1)])
+
+    def confirm(self, part):
+        if self.left == 0:
+            raise ConnectionError("broken")
+        if self.left is not None:
+            self.left -= 1
+        if self.pause and part == "1":
+            self.pause.wait()
+        self.confirmed.add(part)
+
+    def close(self):
+        pass
+
+
+def receive_here(client, folder) -> int:
+    """One task's work, without Spark around it."""
+    task = B._receiving({"client_id": "c"}, client, ["#"], 1, str(folder))
+    return sum(batch.num_rows for batch in task([pa.record_batch({"id": [0]})]))
+
+
+def stored_ids(spark, folder) -> list[int]:
+    return sorted(r.message_id for r in spark.read.parquet(str(folder)).collect())
+
+
+@pytest.mark.parametrize("confirmed_before", [0, 1, 4])
+def test_a_task_that_dies_loses_and_doubles_nothing(spark, tmp_path, confirmed_before):
+    class Broken(Queue):
+        confirmed, dies_after = set(), confirmed_before
+
+    with pytest.raises(ConnectionError):
+        receive_here(Broken, tmp_path)
+    assert len(stored_ids(spark, tmp_path)) == 2 * confirmed_before + 2
+    Broken.dies_after = None
+    receive_here(Broken, tmp_path)
+    assert stored_ids(spark, tmp_path) == list(range(10))
+
+
+def test_two_runs_of_one_task_at_a_time(spark, tmp_path):
+    class Slow(Queue):
+        confirmed, pause = set(), threading.Event()
+
+    class Fast(Queue):
+        confirmed = Slow.confirmed
+
+    slow = threading.Thread(target=receive_here, args=(Slow, tmp_path))
+    slow.start()
+    while "0" not in Slow.confirmed:
+        time.sleep(0.01)
+    receive_here(Fast, tmp_path)
+    Slow.pause.set()
+    slow.join()
+    assert stored_ids(spark, tmp_path) == list(range(10))
+
+
+def test_long_parts_are_written_in_chunks_and_shown_whole(spark, tmp_path):
+    store_part(str(tmp_path), "c", "p", map(message, range(2 * CHUNK_ROWS + 3)))
+
+    def breaks_off():
+        yield message(1)
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        store_part(str(tmp_path), "c", "q", breaks_off())
+    assert len(stored_ids(spark, tmp_path)) == 2 * CHUNK_ROWS + 3
+
+
+def test_many_tasks_share_one_filter(spark, tmp_path):
+    rows = spark.range(0, 12_000, 1, 24).selectExpr("id as message_id", "'a/b' as topic", "1 as qos", "cast(id as string) as payload")
+    B.publish(rows, SpoolClient, spool=f"{tmp_path}/spool")
+    receiving = dict(journal=f"{tmp_path}/received", receivers=6, spool=f"{tmp_path}/spool")
+    assert B.receive(spark, ["a/+"], SpoolClient, **receiving) == 24
+    assert stored_ids(spark, tmp_path / "received") == list(range(12_000))
+    assert B.receive(spark, ["a/+"], SpoolClient, **receiving) == 0
+
+
+def test_receiving_goes_on_by_the_clock(spark, tmp_path):
+    options = dict(journal=f"{tmp_path}/received", spool=f"{tmp_path}/spool", client_id="clocked")
+    stream = B.subscribe(spark, ["#"], SpoolClient, every="1 second", **options)
+    rows = stream.writeStream.format("memory").queryName("clocked_rows").trigger(processingTime="1 second").start()
+    queries = [rows, *(q for q in spark.streams.active if q.name == "receive-clocked")]
+    try:
+        B.publish(spark.range(50).selectExpr("id as message_id", "'a' as topic", "1 as qos", "x'' as payload"), SpoolClient, spool=options["spool"])
+        until = time.time() + 90
+        while spark.table("clocked_rows").count() < 50 and time.time() < until:
+            time.sleep(0.5)
+        assert spark.table("clocked_rows").count() == 50 and len(queries) == 2
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_archive_of_a_consumer_with_overlapping_filters(spark, tmp_path):
+    # Made-up subscriptions: an overlap, a repeat, an invalid filter and another consumer's.
+    subscriptions = spark.createDataFrame(
+        [(1, "me", "a/#"), (2, "me", "a/+"), (3, "me", "a/+"), (4, "me", "#/b"), (5, "you", "b")],
+        "subscription_id long, client_id string, topic_filter string",
+    )
+    B.publish(
+        spark.range(40).selectExpr("id div 2 as message_id", "if(id < 30, 'a/x', 'b') as topic", "1 as qos", "x'' as payload"),
+        SpoolClient, spool=f"{tmp_path}/spool",
     )
-    drain(query)
-    got = spark.read.parquet(f"{tmp_path}/out")
-    assert got.select("payload").distinct().count() == got.select("message_id").distinct().count() == got.count() == 12_000
+
+    def run(consumer):
+        out = delivery.archive_subscriptions(spark, subscriptions, consumer, SpoolClient, {"spool": f"{tmp_path}/spool"}, f"{tmp_path}/{consumer}")
+        return sorted(r.message_id for r in out.collect())
+
+    assert run("me") == list(range(15)) == run("me")
+    assert run("you") == list(range(15, 20))
+    assert run("nobody") == []
+
+
+def test_messages_delivered_again_later_are_archived_once(spark, tmp_path):
+    first = spark.createDataFrame([message(i) for i in range(5)], A.MESSAGES)
+    again = first.selectExpr("message_id", "topic", "qos", "dup", "retained", "payload", "received_at + interval 20 hours as received_at", "received_by")
+    A.land_batch(first, f"{tmp_path}/archive")
+    A.land_batch(again, f"{tmp_path}/archive", repeats_within=timedelta(days=1))
+    assert A.read_archive(spark, f"{tmp_path}/archive").count() == 5
 
 
 def test_text_alone_decides_whether_a_track_is_valid(spark):
