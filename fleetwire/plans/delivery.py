@@ -12,7 +12,6 @@ from ..operators import tracks as TR
 from ..session import new_run_dir, resumable_dir
 from ..sources import archive as A
 from ..sources import broker as B
-from ..sources.files import make_folder
 from ..sources.spool import SpoolClient, read_sent
 from ..sources.tables import read_table
 from ..streaming.counts import drain
@@ -294,7 +293,6 @@ def archive_subscriptions(
     own = subscriptions.filter((F.col("client_id") == consumer) & TP.filter_problem("topic_filter").isNull())
     # The connection has to name each of its filters, so one consumer's filters come to the driver.
     filters = [row.topic_filter for row in own.select("topic_filter").distinct().collect()]
-    make_folder(spark, f"{folder}/archive")
     options = dict(options, client_id=consumer, journal=f"{folder}/received")
     drain(land_subscriptions(spark, filters, client, options, f"{folder}/archive", f"{folder}/checkpoint"))
     return A.read_archive(spark, f"{folder}/archive")
