@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 #: Folder under which streaming jobs keep what they need to go on after a stop.
 STATE_DIR_KEY = "spark.fleetwire.state.dir"
+#: Session settings for streams with more state than fits the executors' memory.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
