@@ -12,6 +12,7 @@ from ..operators import tracks as TR
 from ..session import new_run_dir, resumable_dir
 from ..sources import archive as A
 from ..sources import broker as B
+from ..sources import ledger as LE
 from ..sources.spool import SpoolClient, read_sent
 from ..sources.tables import read_table
 from ..streaming.counts import drain
@@ -272,6 +273,18 @@ def publish_with_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.publish_receipts(messages, f"{run}/receipts", client, **options)
 
 
+def publish_confirmed_outbox(outbox: DataFrame, client, options: dict, folder: str) -> DataFrame:
+    """Send a stream of queued lines until each is confirmed; ``message_id, attempt, topic, line, status, reported_at``.
+
+    Calling this again with the same folder sends what has been queued since, and what an
+    interrupted run had not confirmed.
+    """
+    ledger = f"{folder}/ledger"
+    drain(LE.publish_until_confirmed(encode_messages(outbox, send_at()), ledger, client, f"{folder}/checkpoint", **options))
+    tries = LE.read_tries(outbox.sparkSession, ledger)
+    return tries.select("message_id", "attempt", "topic", P.decode_payload("payload").alias("line"), "status", "reported_at")
+
+
 def land_subscriptions(
     spark: SparkSession, topics: list[str], client, options: dict, archive: str, checkpoint: str,
     trigger: dict | None = None,

@@ -20,7 +20,7 @@ class FaultySpool(SpoolClient):
     """Made up for the test: a send fails when the id is a multiple of 50 and
     times out when it is one more than that; the rest succeed."""
 
-    def outcome(self, message_id, topic):
+    def outcome(self, message_id, topic, attempt):
         if message_id % 50 == 0:
             return "failure", "refused"
         if message_id % 50 == 1:
