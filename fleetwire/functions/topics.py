@@ -15,8 +15,7 @@ whole last level, or when ``+`` shares a level with other characters.
 
 Two forms are offered: ``topic_matches`` compiles one known filter into an
 anchored regular expression plus a ``startswith`` prefix that Parquet can
-push down, and ``filter_problem`` / ``filter_shape`` work on a column of
-filters, for joining many stored subscriptions against many topics.
+push down, and ``filter_problem`` checks a column of stored filters.
 """
 
 from __future__ import annotations
@@ -142,46 +141,6 @@ def filter_problem(topic_filter: str | Column) -> Column:
     )
 
 
-def filter_shape(topic_filter: str | Column) -> Column:
-    """Structural shape of a valid filter: each literal level becomes ``L``.
-
-    ``fleet/+/+/track`` has shape ``L/+/+/L``. Topics can be keyed by shape
-    (see ``shape_key``), which turns filter matching into an equi-join.
-    """
-    levels = F.split(_col(topic_filter), "/", -1)
-    marks = F.transform(
-        levels, lambda lv: F.when(lv.isin("+", "#"), lv).otherwise(F.lit("L"))
-    )
-    return F.array_join(marks, "/")
-
-
-def filter_literals(topic_filter: str | Column) -> Column:
-    """The filter's literal levels, in order (the join key for its shape)."""
-    levels = F.split(_col(topic_filter), "/", -1)
-    return F.filter(levels, lambda lv: ~lv.isin("+", "#"))
-
-
-def shape_key(topic: str | Column, shape: str) -> Column:
-    """Join key of ``topic`` under a filter ``shape``; null when it cannot match.
-
-    The key is the array of the topic's levels at the shape's literal
-    positions, so a topic matches a filter of that shape exactly when the key
-    equals the filter's ``filter_literals``.
-    """
-    t = _col(topic)
-    marks = shape.split("/")
-    multi = marks[-1] == "#"
-    fixed = marks[:-1] if multi else marks
-    levels = F.split(t, "/", -1)
-    n = F.size(levels)
-    depth_ok = (n >= len(fixed)) if multi else (n == len(fixed))
-    if marks[0] in ("+", "#"):
-        depth_ok = depth_ok & ~t.startswith("$")
-    key = F.array(*[F.get(levels, i) for i, m in enumerate(fixed) if m == "L"]) \
-        if any(m == "L" for m in fixed) else F.array().cast(T.ArrayType(T.StringType()))
-    return F.when(depth_ok, key)
-
-
 # ---------------------------------------------------------------------------
 # Plain Python forms, for connector code that routes one message at a time
 

@@ -1,29 +1,23 @@
-"""Matching many stored topic filters against many topics, as an equi-join.
+"""Matching many stored topic filters against many topics, level by level.
 
-A naive match compares every topic with every filter. Instead, filters are
-grouped by *shape* (literal levels replaced by ``L``, e.g. ``L/+/+/L``). For a
-given shape, a topic has exactly one candidate key, the tuple of its levels
-at the shape's literal positions, and it matches a filter of that shape
-exactly when that key equals the filter's literal levels. So each distinct
-topic is expanded once per shape and joined on ``(shape, key)``: only true
-matches are ever produced.
+Naively every topic is compared with every filter. Here the beginnings of all filters
+(``fleet``, ``fleet/+``, ``fleet/+/+`` ...) form one table. Every topic walks down from its
+first level: it may go on with the level's own name or with ``+``, or end with ``#``, and
+only ways that are the beginning of some filter survive the join of each level. What
+arrives at the end is the text of the filters that match. The joins grow with topics and
+their matches, and nothing about the filters but their depth is read on the driver.
 
 Messages are first reduced to one row per distinct topic (with row and
-distinct-id counts, aggregated map-side), so the expansion and join work on
-topics, not messages.
+distinct-id counts, aggregated map-side), so the walk works on topics, not messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import topics as TP
 
-# Filter layouts that one scan of the topics is keyed by.
-SHAPES_PER_PASS = 64
-
-
 def validate(subs: DataFrame) -> DataFrame:
     """Subscriptions with ``is_valid`` and ``reason`` for their filter."""
     reason = TP.filter_problem("topic_filter")
@@ -39,35 +33,31 @@ def topic_stats(messages: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(valid_subs: DataFrame) -> list[str]:
-    shapes = valid_subs.select(TP.filter_shape("topic_filter").alias("shape")).distinct()
-    return sorted(r.shape for r in shapes.collect())
+def _next_ways(level: int) -> Column:
+    """Where a topic's way ``_way`` (filter text so far, ended or not) can lead at ``level``."""
+    levels, text = F.split("topic", "/"), F.col("_way.text")
 
+    def way(name: Column, ended: bool) -> Column:
+        return F.struct((name if level == 0 else F.concat_ws("/", text, name)).alias("text"), F.lit(ended).alias("ended"))
 
-def match_topics(stats: DataFrame, valid_subs: DataFrame) -> DataFrame:
-    """``subscription_id`` with every matching row of ``stats``.
+    name = F.get(levels, F.lit(level))
+    by_name = F.when(name.isNotNull() & ~name.isin("+", "#"), way(name, False))
+    rest = F.when(name.isNull(), F.struct(text.alias("text"), F.lit(True).alias("ended")))
+    wild = [F.when(name.isNotNull(), way(F.lit("+"), False)), way(F.lit("#"), True)]
+    if level == 0:  # a leading wildcard matches no topic of the broker's own
+        wild = [F.when(~F.col("topic").startswith("$"), w) for w in wild]
+    return F.when(F.col("_way.ended"), F.array("_way")).otherwise(F.array_compact(F.array(by_name, rest, *wild)))
 
-    The list of shapes is the only thing read on the driver; it is bounded by
-    the number of distinct filter layouts, never by data size.
-    """
-    shapes = _shapes(valid_subs)
-    filters = valid_subs.select(
-        "subscription_id",
-        TP.filter_shape("topic_filter").alias("_shape"),
-        TP.filter_literals("topic_filter").alias("_key"),
-    )
-    parts = []
-    for i in range(0, len(shapes), SHAPES_PER_PASS):
-        batch = shapes[i : i + SHAPES_PER_PASS]
-        cands = F.array(*[F.struct(F.lit(s).alias("_shape"), TP.shape_key("topic", s).alias("_key")) for s in batch])
-        parts.append(
-            stats.select("*", F.explode(cands).alias("_c"))
-            .filter(F.col("_c._key").isNotNull())
-            .select(*stats.columns, "_c._shape", "_c._key")
-        )
-    if not parts:
-        return stats.limit(0).withColumn("subscription_id", F.lit(None).cast("long"))
-    expanded = parts[0]
-    for p in parts[1:]:
-        expanded = expanded.unionByName(p)
-    return expanded.join(filters, on=["_shape", "_key"]).drop("_shape", "_key")
+
+def match_topics(stats: DataFrame, valid_subs: DataFrame) -> DataFrame:
+    """``subscription_id`` with every matching row of ``stats``."""
+    levels = F.split("topic_filter", "/")
+    depth = valid_subs.agg(F.max(F.size(levels))).first()[0] or 0
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.concat_ws("/", F.slice(levels, F.lit(1), n)))
+    beginnings = valid_subs.select(F.explode(beginnings).alias("_beginning")).distinct()
+    walk = stats.withColumn("_way", F.struct(F.lit("").alias("text"), F.lit(False).alias("ended")))
+    for level in range(depth + 1):
+        walk = walk.withColumn("_way", F.explode(_next_ways(level)))
+        walk = walk.join(beginnings, F.col("_way.text") == F.col("_beginning"), "left_semi")
+    filters = valid_subs.select("subscription_id", "topic_filter")
+    return walk.filter("_way.ended").join(filters, F.col("_way.text") == F.col("topic_filter")).drop("_way", "topic_filter")

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fleetwire.functions.topics import topic_matches, topic_matches_filter
+from fleetwire.operators.subscriptions import match_topics
 from fleetwire.sources import broker as B
 from fleetwire.sources.spool import SpoolClient, read_sent
 from fleetwire.streaming.counts import drain
@@ -106,3 +107,15 @@ def test_python_matcher_agrees_with_column_matcher(spark):
     for f in FILTERS:
         spark_hits = {r.topic for r in df.filter(topic_matches("topic", f)).collect()}
         assert spark_hits == {t for t in TOPICS if topic_matches_filter(t, f)}, f
+
+
+def test_stored_filters_are_matched_level_by_level(spark):
+    topics = [*TOPICS, "a/+", "#", "a/#", "+/b", "//", "$SYS"]
+    stats = spark.createDataFrame([(t, 1) for t in topics], "topic string, n_rows int")
+    filters = FILTERS + ["a", "//", "a/b/c/d/#", "$SYS", "nothing/here"]
+    subs = spark.createDataFrame(list(enumerate(filters)), "subscription_id long, topic_filter string")
+    found = sorted((r.subscription_id, r.topic) for r in match_topics(stats, subs).collect())
+    # Topics that hold wildcards are matched by wildcards only.
+    want = [(i, t) for i, f in enumerate(filters) for t in topics if topic_matches_filter(t, f)]
+    assert found == sorted(want)
+    assert match_topics(stats, subs.limit(0)).count() == 0
