@@ -123,8 +123,9 @@ def line_keep_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> Da
     lines past its end stay. Rows without an id or a text neither lose lines nor
     claim them. Repeated rows of one document count as that document.
     """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = keyed(docs).where("id is not null and text is not null").mapInPandas(
-        _line_keys(min_key_chars), "id bigint, body bigint, line int, h1 bigint, h2 bigint"
+        _line_keys(min_key_chars), f"id {id_type}, body bigint, line int, h1 bigint, h2 bigint"
     )
     return keep_bitmaps(later_copies(lines))
 
@@ -136,13 +137,18 @@ def later_copies(lines: DataFrame) -> DataFrame:
     lines = lines.select("id", "body", "line", "h1", "h2")
     in_order = lines.repartitionByRange("h1", "h2", "id", "line").sortWithinPartitions("h1", "h2", "id", "line")
     marked = stored(in_order.mapInPandas(_mark_later_copies, schema), "line-marks")
-    # Two rows a partition at most, whatever the input, so a broadcast is safe.
     heads = marked.where(F.col("kind") == HEAD).groupBy("h1", "h2").agg(F.min("first_id").alias("holder"))
-    opened = (
-        marked.where(F.col("kind") == OPEN).join(F.broadcast(heads), ["h1", "h2"]).where("id <> holder")
-    )
+    # Two rows a partition at most, whatever the input, so the driver can pass them on.
+    holders = lines.sparkSession.sparkContext.broadcast({(r.h1, r.h2): r.holder for r in heads.collect()})
+
+    def later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first = [holders.value[key] for key in zip(batch["h1"], batch["h2"])]
+            yield batch.loc[batch["id"].to_numpy() != np.array(first, dtype=batch["id"].dtype), columns]
+
     columns = ["id", "body", "line"]
-    return marked.where(F.col("kind") == DROPPED).select(columns).unionAll(opened.select(columns))
+    opened = marked.where(F.col("kind") == OPEN).mapInPandas(later, f"id {id_type}, body bigint, line int")
+    return marked.where(F.col("kind") == DROPPED).select(columns).unionAll(opened)
 
 
 def keep_bitmaps(dropped: DataFrame) -> DataFrame:

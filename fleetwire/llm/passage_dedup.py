@@ -68,7 +68,9 @@ def shingles(words: list[bytes]) -> np.ndarray:
 
 def band_keys(found: np.ndarray) -> np.ndarray:
     """One key per band from the smallest hashes under each permutation."""
-    lowest = (found * _SCALE + _SHIFT).min(axis=1).reshape(BANDS, BAND_VALUES)
+    mixed = found * _SCALE
+    mixed += _SHIFT
+    lowest = mixed.min(axis=1).reshape(BANDS, BAND_VALUES)
     keys = lowest[:, 0] * np.uint64(3) + np.arange(BANDS, dtype=np.uint64)
     for column in lowest.T[1:]:
         keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + column
@@ -224,6 +226,33 @@ def repeated_passage_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> Da
     return dropped.select("id", "body", F.explode("lines").alias("line"))
 
 
+def run_hashes(h: np.ndarray) -> np.ndarray:
+    """Two polynomial hashes of every run of twenty words, put together from runs of 1, 2, 4 ... words."""
+    n = len(h) - MIN_WORDS + 1
+    runs, done, part, base, width = 0, 0, h[None], _SCALE[:2], 1
+    while True:
+        if MIN_WORDS & width:
+            runs = runs * base + part[:, done : done + n]
+            done += width
+        if done == MIN_WORDS:
+            return runs
+        part = part[:, :-width] * base + part[:, width:]
+        base, width = base * base, 2 * width
+
+
+def lowest_in_windows(values: np.ndarray) -> np.ndarray:
+    """Positions, in order, of the first smallest value of each window of twenty."""
+    bits = np.uint64(len(values).bit_length())
+    lowest = (values >> bits << bits) | np.arange(len(values), dtype=np.uint64)
+    window, width = min(len(values), MIN_WORDS), 1
+    while width < window:
+        step = min(width, window - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    lowest &= (np.uint64(1) << bits) - np.uint64(1)
+    return lowest[np.concatenate([[True], lowest[1:] != lowest[:-1]])].astype(np.int64)
+
+
 def parts_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """First word of each chosen run of twenty words, and two hashes of each run.
 
@@ -236,12 +265,9 @@ def parts_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     if n < 1:
         return np.zeros(0, dtype=np.int32), np.zeros((2, 0), dtype=np.int64)
     h = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    runs = np.zeros((2, n), dtype=np.uint64)
-    for i in range(MIN_WORDS):
-        runs = runs * _SCALE[:2] + h[i : i + n]
+    runs = run_hashes(h)
     runs ^= runs >> np.uint64(31)
-    lowest = np.lib.stride_tricks.sliding_window_view(runs[0], min(n, MIN_WORDS)).argmin(axis=1)
-    chosen = np.unique(np.concatenate([[0, n - 1], lowest + np.arange(len(lowest))]))
+    chosen = np.unique(np.concatenate([[0, n - 1], lowest_in_windows(runs[0])]))
     return chosen.astype(np.int32), runs[:, chosen].view(np.int64)
 
 
@@ -266,9 +292,9 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     return later_copies(parts).withColumnRenamed("line", "start")
 
 
-def without_parts(text: str, lines: list[int], starts: list[int]) -> tuple[str, int, int]:
-    """The text that stays, its lines before, and how many of them are gone as a whole."""
-    dropped, kept, at = set(lines), [], 0
+def without_parts(text: str, lines: list[int], starts: list[int]) -> tuple[str, int, int, int]:
+    """The text that stays, its lines before, how many of them are gone as a whole, and all words gone."""
+    dropped, kept, at, left = set(lines), [], 0, 0
     before = text.encode().split(b"\n")
     gone = np.zeros(sum(len(line.split()) for line in before) + 1, dtype=np.int64)
     np.add.at(gone, starts, 1)
@@ -283,20 +309,24 @@ def without_parts(text: str, lines: list[int], starts: list[int]) -> tuple[str,
         if here.any():
             line = b"".join(word for word, out in zip(_SPACED_WORD.findall(line), here) if not out).strip()
         kept.append(line)
-    return b"\n".join(kept).decode(), len(before), len(before) - len(kept)
+        left += n - int(here.sum())
+    return b"\n".join(kept).decode(), len(before), len(before) - len(kept), at - left
+
+
+_KEPT = T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long").add("n_words", "long")
 
 
-@F.pandas_udf(T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
+@F.pandas_udf(_KEPT)
 def _keep_rest(texts: pd.Series, lines: pd.Series, starts: pd.Series) -> pd.DataFrame:
     rows = (
-        (text, (text or "").count("\n") + 1, 0) if dropped is None else without_parts(text, dropped, begun)
+        (text, (text or "").count("\n") + 1, 0, 0) if dropped is None else without_parts(text, dropped, begun)
         for text, dropped, begun in zip(texts, lines, starts)
     )
-    return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+    return pd.DataFrame(rows, columns=_KEPT.names)
 
 
 def without_repeats(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
-    """Every row of ``docs`` as ``row``, and ``kept``: its text, lines and dropped lines.
+    """Every row of ``docs`` as ``row``, and ``kept``: its text, lines, dropped lines and lost words.
 
     Rows without an id or a text neither lose passages nor claim them; passages that
     recur only within one document stay.
@@ -308,9 +338,10 @@ def without_repeats(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs before and removed as a whole, and a digest of what stays, per document."""
+    """Per document: words removed, paragraphs before and removed as a whole, and a digest of what stays."""
     return without_repeats(read_table(spark, tables_dir, "documents")).select(
         "row.doc_id",
+        F.col("kept.n_words").alias("n_removed_words"),
         F.col("kept.n_lines").alias("n_paragraphs"),
         F.col("kept.n_dropped").alias("n_removed"),
         F.sha2(F.coalesce("kept.text", F.lit("")), 256).alias("kept_sha256"),

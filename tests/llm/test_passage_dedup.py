@@ -45,7 +45,8 @@ def brute_force(rows):
                 continue
             stays = [w for w, k in zip(line.split(), here) if k not in gone]
             kept.append(line if len(stays) == len(here) else " ".join(stays))
-        out.append((i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+        lost = len((t or "").encode().split()) - len("\n".join(kept).encode().split())
+        out.append((i, lost, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
     return Counter(out)
 
 
