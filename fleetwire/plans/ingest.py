@@ -41,7 +41,7 @@ def match_filters(messages: DataFrame, filters: tuple[str, ...]) -> DataFrame:
 
     All filters are validated up front (an invalid one raises) and checked in
     a single scan: each row carries the array of filters it matches, which is
-    exploded. A literal prefix shared by all filters is pushed to the scan.
+    exploded.
     """
     for f in filters:
         TP.validate_filter(f)

@@ -10,7 +10,7 @@ from ..operators import messages as M
 from ..operators import quantiles as Q
 from ..operators import sequences as S
 from ..operators import tracks as TR
-from ..sources.tables import read_table
+from ..sources.tables import read_table, written
 from . import reference_sql as R
 
 SKEW_LIMIT_MS = 60_000
@@ -44,6 +44,11 @@ def latency_counts(lat: DataFrame) -> DataFrame:
     return Q.value_counts(lat, "device_id", "latency_ms")
 
 
+def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``latency_counts`` of all messages, written once because their readers need them more than once."""
+    return written(latency_counts(_latency(spark, tables_dir)), "latency", "counts")
+
+
 def device_medians(counts: DataFrame) -> DataFrame:
     """``device_id, n, median_ms`` with the median at rank ``ceil(n/2)``."""
     return Q.values_at_ranks(counts, "device_id", "latency_ms", {"median_ms": Q.rank_of(0.5)})
@@ -57,7 +62,7 @@ def arrival_latency_per_device(spark: SparkSession, tables_dir: str) -> DataFram
     has to fit in one task.
     """
     wanted = {"median_ms": Q.rank_of(0.5), "p95_ms": Q.rank_of(0.95), "max_ms": F.col("_n")}
-    return Q.values_at_ranks(latency_counts(_latency(spark, tables_dir)), "device_id", "latency_ms", wanted)
+    return Q.values_at_ranks(_counted(spark, tables_dir), "device_id", "latency_ms", wanted)
 
 
 def approx_latency_quantiles_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,14 +84,14 @@ def approx_latency_quantiles_per_region(spark: SparkSession, tables_dir: str) ->
 
 def clock_skew_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose median latency is beyond one minute either way."""
-    med = device_medians(latency_counts(_latency(spark, tables_dir)))
+    med = device_medians(_counted(spark, tables_dir))
     return med.filter(F.abs(F.col("median_ms")) > SKEW_LIMIT_MS).select("device_id", "n", "median_ms")
 
 
 def buffered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, the track messages that arrived over a minute later than
     the device's median latency (a sign of offline buffering)."""
-    counts = latency_counts(_latency(spark, tables_dir))
+    counts = _counted(spark, tables_dir)
     med = device_medians(counts).select("device_id", "median_ms")
     delay = F.col("latency_ms") - F.col("median_ms")
     return (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_run_dir
+
 TABLES = ("messages", "devices", "outbox", "delivery_log", "subscriptions")
 
 
@@ -14,3 +16,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def written(df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write ``df`` as the table ``table`` of a new run of ``job`` and return it read back."""
+    path = f"{new_run_dir(df.sparkSession, job)}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
