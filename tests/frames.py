@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("messages", "devices", "outbox", "delivery_log", "subscriptions")
+TABLES = ("messages", "devices", "outbox", "delivery_log", "subscriptions", "geofences")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
