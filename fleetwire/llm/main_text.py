@@ -37,6 +37,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 
 BOILERPLATE_TAGS = set("head nav header footer aside menu dialog".split())
 CONTENT_TAGS = {"article", "main"}
+LISTS = {"ul", "ol", "dl"}
 #: Breaks that may hold other blocks, with the tags that end them when left open.
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 #: Words in class, id or role that cast doubt on an element or speak for it.
@@ -53,6 +54,8 @@ _COMMENTS = re.compile(r"(?:comments?|disqus|respond|repl(?:y|ies))(?![a-z])", r
 
 #: Costs of mislabelling by place: a block in a certain or likely area, and a doubtful area once.
 CERTAIN, LIKELY, DOUBT = 12.0, 2.0, 5.0
+#: The same for a plain list inside content, whose items may be links only, such as sources.
+LISTED = 5.0
 #: Cost of parting two neighbours, and further cost if they share a container.
 ADJACENT, SAME_CONTAINER = 0.5, 1.0
 
@@ -84,6 +87,8 @@ def _place(tag: str, attributes: str, outer: float, doubtful: bool) -> tuple[flo
         return LIKELY, doubt
     if doubt:
         return 0.0, True
+    if tag in LISTS and outer > 0 and not doubtful:
+        return max(outer, LISTED), None
     return (LIKELY if names & CONTENT_NAMES and not doubtful else outer), None
 
 

@@ -32,11 +32,27 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT, F.lit(False))
 
 
-def estimate_prior(labels: DataFrame) -> float:
-    """Share of good texts among all labelled rows outside the held-out third."""
-    known = labels.where("quality is not null").where(~held_out(F.col("doc_id")))
-    share = known.agg(F.avg("quality")).first()[0]
-    return min(0.99, max(0.01, 0.5 if share is None else float(share)))
+def estimate_prior(x: np.ndarray, marks: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones, from trusted and unlabelled texts alone.
+
+    A model that parts the two kinds is fitted on every other row and scores the rest. Above
+    any score, the share of unlabelled texts is at least the prior times that of trusted
+    ones. The bound is taken at the score where it is tightest, with an allowance for the
+    number of rows (best bin estimation).
+    """
+    fitted = np.arange(len(marks)) % 2 == 0
+    seen = marks[fitted]
+    balance = np.where(seen == 1, 0.5 / max(1, (seen == 1).sum()), 0.5 / max(1, (seen == 0).sum()))
+    weights = minimise(x[fitted], lambda s: (sigmoid(s) - seen) * balance, slice(None))
+    scores = x[~fitted] @ weights[:-1] + weights[-1]
+    trusted, web = (np.sort(scores[marks[~fitted] == mark]) for mark in (1, 0))
+    if not len(trusted) or not len(web):
+        return 0.5
+    above_trusted = np.arange(len(trusted), 0, -1) / len(trusted)
+    above_web = 1 - np.searchsorted(web, trusted) / len(web)
+    doubt = np.sqrt(np.log(40) / 2) * (len(trusted) ** -0.5 + len(web) ** -0.5)
+    tightest = np.argmin((above_web + doubt) / above_trusted)
+    return float(np.clip(above_web[tightest] / above_trusted[tightest], 0.01, 0.99))
 
 
 def non_negative_risk(marks: np.ndarray, prior: float):
@@ -69,7 +85,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED, max_
     x, marks = training_matrix(docs, sample)
     if not (marks == 1).any():
         return np.zeros(x.shape[1] + 1)
-    return minimise(x, non_negative_risk(marks, estimate_prior(labels)), slice(None))
+    return minimise(x, non_negative_risk(marks, estimate_prior(x, marks)), slice(None))
 
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:

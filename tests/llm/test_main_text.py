@@ -47,6 +47,13 @@ def test_doubtful_blocks_inside_an_article():
     assert main_text.main_text(page).split("\n") == ["Title", prose[0], prose[1], "One", "Two", prose[2]]
 
 
+def test_linked_sources_of_an_article():
+    prose = [corpus.words(random.Random(i), 30) for i in range(2)]
+    links = "".join(f'<li><a href="/{i}">Source number {i}</a></li>' for i in range(12))
+    page = f'<article><p>{prose[0]}</p><h2>Sources</h2><ol>{links}</ol><ul class="share">{links}</ul></article><div><ul>{links}</ul></div>'
+    assert main_text.main_text(page).split("\n") == [prose[0], "Sources", *(f"Source number {i}" for i in range(12))]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(60):
