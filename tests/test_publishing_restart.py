@@ -63,3 +63,11 @@ def test_speeding_alerts(spark, tmp_path, state_dir):
     for _ in range(2):
         lines = Counter(r.line for r in live.publish_speeding_alerts(spark, folder).collect())
     assert lines == {"ALERT,600000,A,speed over limit": 1, "ALERT,0,B,speed over limit": 1}
+
+
+@pytest.mark.parametrize("lines", [20, 0])
+def test_outbox_stream_of_a_table_in_parts(spark, tmp_path, lines):
+    rows = spark.range(lines).selectExpr("id AS message_id", "'a' AS topic", "1 AS qos", "'TIME' AS line", "now() AS created_at")
+    rows.repartition(3).write.parquet(f"{tmp_path}/outbox.parquet")
+    sent = delivery.publish_outbox_stream(spark, str(tmp_path)).collect()
+    assert sorted(r.message_id for r in sent) == list(range(lines))
