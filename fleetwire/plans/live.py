@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ..functions import payloads as P
 from ..operators import messages as M
 from ..operators import tracks as TR
+from ..schemas import MESSAGES
 from ..session import resumable_dir
 from ..sources import archive as A
 from ..sources import broker as B
 from ..sources.spool import read_sent
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stream_table
 from ..streaming.counts import drain
 from . import reference_sql as R
 from .delivery import broker_settings
@@ -92,7 +93,7 @@ def publish_speeding_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     With ``spark.fleetwire.state.dir`` set, the next run knows which alerts were sent.
     """
-    stream = A.message_stream(spark, tables_dir, glob="messages*.parquet")
+    stream = stream_table(spark, tables_dir, "messages*", MESSAGES)
     alerts = speeding_alerts(stream, read_table(spark, tables_dir, "devices"))
     return _send(alerts, resumable_dir(spark, "publish_speeding_alerts")).select("topic", "line")
 

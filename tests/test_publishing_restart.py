@@ -65,6 +65,14 @@ def test_speeding_alerts(spark, tmp_path, state_dir):
     assert lines == {"ALERT,600000,A,speed over limit": 1, "ALERT,0,B,speed over limit": 1}
 
 
+@pytest.mark.parametrize("speed, alerts", [(70, 2), (60, 0)])
+def test_speeding_alerts_of_a_table_in_parts(spark, tmp_path, speed, alerts):
+    spark.createDataFrame([("A", "r1"), ("B", "r2")], "device_id string, region string").write.parquet(f"{tmp_path}/devices.parquet")
+    rows = [track(1, "A", 600_000, speed), track(2, "B", 0, speed)]
+    spark.createDataFrame(rows, MESSAGES).repartition(2).write.parquet(f"{tmp_path}/messages.parquet")
+    assert live.publish_speeding_alerts(spark, str(tmp_path)).count() == alerts
+
+
 @pytest.mark.parametrize("lines", [20, 0])
 def test_outbox_stream_of_a_table_in_parts(spark, tmp_path, lines):
     rows = spark.range(lines).selectExpr("id AS message_id", "'a' AS topic", "1 AS qos", "'TIME' AS line", "now() AS created_at")
