@@ -9,7 +9,9 @@ all of them at once in each pass, so no trip has to fit a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,11 +28,12 @@ from .trips import sessions
 #: Degrees that a position may lie off the drawn line.
 TOLERANCE = 0.0005
 #: Most positions of a stretch that one task finishes.
-STRETCH_ROWS = 50_000
+STRETCH_ROWS = 500_000
 NUMBERED = 100_000
 
 _POINT = ["row_no", "latitude", "longitude"]
 _TRIP = ["device_id", "session_no"]
+_STRETCH = [*_TRIP, "a_row_no"]
 _KEPT = "device_id string, session_no int, row_no int, message_id long, latitude double, longitude double"
 _KEPT_COLUMNS = [c.split()[0] for c in _KEPT.split(", ")]
 
@@ -56,39 +59,70 @@ def _distance() -> Column:
     return F.sqrt(off_y * off_y + off_x * off_x)
 
 
-def _distances(y: np.ndarray, x: np.ndarray, a: int, b: int) -> np.ndarray:
-    """The same for all positions between the rows ``a`` and ``b``."""
-    dy, dx = y[b] - y[a], x[b] - x[a]
-    length = dy * dy + dx * dx
-    py, px = y[a + 1 : b], x[a + 1 : b]
-    along = ((py - y[a]) * dy + (px - x[a]) * dx) / length if length else np.zeros(b - a - 1)
-    along = np.clip(along, 0.0, 1.0)
-    off_y, off_x = py - (y[a] + along * dy), px - (x[a] + along * dx)
-    return np.sqrt(off_y * off_y + off_x * off_x)
+def _kept(rows: pd.DataFrame, starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which positions of whole stretches stay. ``starts`` are the stretches' first rows.
+
+    All stretches are cut at once, each at its farthest position, until nothing more is kept.
+    """
+    kept = np.zeros(len(rows), dtype=bool)
+    at = np.arange(len(rows))
+    y, x, ay, ax, by, bx = (rows[c].to_numpy() for c in ("latitude", "longitude", "a_latitude", "a_longitude", "b_latitude", "b_longitude"))
+    while len(at):
+        dy, dx = by - ay, bx - ax
+        length = dy * dy + dx * dx
+        along = ((y - ay) * dy + (x - ax) * dx) / np.where(length == 0, 1.0, length)
+        along = np.clip(along, 0.0, 1.0)
+        off_y, off_x = y - (ay + along * dy), x - (ax + along * dx)
+        off = np.sqrt(off_y * off_y + off_x * off_x)
+        most = np.maximum.reduceat(off, starts)
+        sizes = np.diff(np.append(starts, len(at)))
+        # Stretches within the tolerance are done.
+        is_open = np.repeat(most > tolerance, sizes)
+        stretch, most = np.repeat(np.arange(len(starts)), sizes)[is_open], np.repeat(most, sizes)[is_open]
+        at, y, x, ay, ax, by, bx = (v[is_open] for v in (at, y, x, ay, ax, by, bx))
+        ties = np.flatnonzero(off[is_open] == most)
+        far = ties[np.diff(stretch[ties], prepend=-1) > 0]
+        kept[at[far]] = True
+        middle = np.repeat(far, np.diff(np.append(np.flatnonzero(np.diff(stretch, prepend=-1)), len(at))))
+        after, cut = np.arange(len(at)) > middle, np.arange(len(at)) != middle
+        ay, ax = np.where(after, y[middle], ay), np.where(after, x[middle], ax)
+        by, bx = np.where(after, by, y[middle]), np.where(after, bx, x[middle])
+        side = (2 * stretch + after)[cut]
+        at, y, x, ay, ax, by, bx = (v[cut] for v in (at, y, x, ay, ax, by, bx))
+        starts = np.flatnonzero(np.diff(side, prepend=-1))
+    return kept
 
 
 def _finish(tolerance: float):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("row_no")
-        first = rows.iloc[0]
-        y = np.concatenate([[first.a_latitude], rows.latitude, [first.b_latitude]])
-        x = np.concatenate([[first.a_longitude], rows.longitude, [first.b_longitude]])
-        kept, open_parts = np.zeros(len(y), dtype=bool), [(0, len(y) - 1)]
-        while open_parts:
-            a, b = open_parts.pop()
-            if b - a < 2:
+    """Task over rows sorted by stretch: the kept ones. A stretch may go on in the next batch."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for batch in chain(batches, [None]):
+            if batch is not None and not len(batch):
                 continue
-            off = _distances(y, x, a, b)
-            farthest = int(off.argmax())
-            if off[farthest] > tolerance:
-                middle = a + 1 + farthest
-                kept[middle] = True
-                open_parts += [(a, middle), (middle, b)]
-        return rows.loc[kept[1:-1], _KEPT_COLUMNS]
+            if waiting and (batch is None or _stretch(waiting[-1], -1) != _stretch(batch, 0) or _changes(batch).any()):
+                rows = pd.concat([*waiting, *([] if batch is None else [batch])], ignore_index=True)
+                starts = np.flatnonzero(np.append(True, _changes(rows)))
+                whole = len(rows) if batch is None else starts[-1]
+                starts = starts if batch is None else starts[:-1]
+                yield rows.loc[:whole - 1, _KEPT_COLUMNS][_kept(rows[:whole], starts, tolerance)]
+                waiting = [rows[whole:]]
+            elif batch is not None:
+                waiting.append(batch)
 
     return run
 
 
+def _stretch(rows: pd.DataFrame, i: int) -> tuple:
+    return tuple(rows[c].iloc[i] for c in _STRETCH)
+
+
+def _changes(rows: pd.DataFrame) -> np.ndarray:
+    """For each row but the first, whether it belongs to another stretch than the row before."""
+    return np.logical_or.reduce([rows[c].to_numpy()[1:] != rows[c].to_numpy()[:-1] for c in _STRETCH])
+
+
 def _split(stretches: DataFrame, tolerance: float) -> DataFrame:
     """Stretches cut at their farthest position; those within the tolerance are gone.
 
@@ -131,7 +165,8 @@ def simplified(rows: DataFrame, folder: str, tolerance: float = TOLERANCE, stret
         step = _split(long, tolerance)
     sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in _POINT]
     rest = reduce(DataFrame.unionAll, short).select(*_KEPT_COLUMNS, *sides)
-    finished = rest.groupBy(*_TRIP, "a_row_no").applyInPandas(_finish(tolerance), _KEPT)
+    by_stretch = rest.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "row_no")
+    finished = by_stretch.mapInPandas(_finish(tolerance), _KEPT)
     everything = S.with_chunk(reduce(DataFrame.unionAll, kept).unionAll(finished), "row_no", NUMBERED)
     return S.with_run_numbers(everything, _TRIP, ["row_no"], ["row_no"], _every_row, "pos").select(
         *_TRIP, "pos", "message_id", "latitude", "longitude"

@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,19 @@ def test_simplified_trips_match_brute_force(spark, tmp_path, stretch_rows):
     paths.numbered_trips(tracks).write.parquet(f"{tmp_path}/trips")
     found = paths.simplified(spark.read.parquet(f"{tmp_path}/trips"), f"{tmp_path}/passes", 1.5, stretch_rows).collect()
     assert {(r.device_id, r.session_no, r.pos, r.message_id) for r in found} == want and len(found) == len(want)
+
+
+def test_trips_may_go_on_in_the_next_batch():
+    rng = Random(3)
+    trips = {trip: [(rng.uniform(0, 9), rng.uniform(0, 9)) for _ in range(n)] for trip, n in enumerate([3, 40, 4, 4, 25])}
+    # Sorted rows between the ends of each trip, cut into batches without regard to trips.
+    rows = pd.DataFrame([
+        ("a", trip, i, 100 * trip + i, *points[i], 0, *points[0], len(points) - 1, *points[-1])
+        for trip, points in trips.items() for i in range(1, len(points) - 1)
+    ], columns=[*paths._KEPT_COLUMNS, *[f"{side}_{c}" for side in "ab" for c in paths._POINT]])
+    want = [100 * trip + i for trip, points in trips.items() for i in _kept(points, 1.5)[1:-1]]
+    for size in (1, 7, 1000):
+        batches = [rows[at : at + size] for at in range(0, len(rows), size)]
+        found = pd.concat(paths._finish(1.5)(iter(batches)))
+        assert list(found["message_id"]) == want
+    assert not list(paths._finish(1.5)(iter([])))
