@@ -6,16 +6,14 @@ same pipeline is rebuilt: normaliser, the marker that stands for a space, and ei
 unigram scores or byte-pair merges, with bytes as fallback for unknown characters.
 Batches are encoded by several threads in native code.
 
-One text in eight, picked by its checksum, is also encoded by the SentencePiece library,
-and a difference stops the job. The library is several times slower, so not every text
-is. Every encoded text is decoded again and compared.
+Every text is also encoded by the SentencePiece library, and a difference stops the job.
+Every encoded text is decoded again and compared.
 """
 
 from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,8 +29,6 @@ from fleetwire.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
-#: One text in so many is also encoded by the SentencePiece library.
-COMPARED_SHARE = 8
 #: Texts handed to the threads at once.
 BATCH = 64
 #: Threads of each task, unless RAYON_NUM_THREADS says otherwise.
@@ -165,13 +161,9 @@ _ENCODED = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("ro
 ADDED_COLUMNS = tuple(_ENCODED.names)
 
 
-def is_compared(text: str) -> bool:
-    """Whether the SentencePiece library encodes this text too."""
-    return zlib.crc32(text.encode()) % COMPARED_SHARE == 0
-
-
 def encoded(text: Column, model: bytes) -> Column:
-    """A struct of ``token_ids``, ``round_trip`` (whether decoding gives the text back) and ``compared``.
+    """A struct of ``token_ids``, ``round_trip`` (whether decoding gives the text back) and
+    ``compared`` (true: the SentencePiece library gives the same ids, or the job stops).
 
     A missing text has no tokens and counts as given back. Texts that hold the space
     marker itself, or that the model's normaliser changes, do not come back as they were.
@@ -186,12 +178,11 @@ def encoded(text: Column, model: bytes) -> Column:
         prefix = read_model(model)["dummy_prefix"]
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            ids, same, compared = [], [], [is_compared(t) for t in texts]
+            ids, same = [], []
             for at in range(0, len(texts), BATCH):
                 part = texts[at : at + BATCH]
                 found = [e.ids for e in encoder.encode_batch_fast(part, add_special_tokens=False)]
-                chosen = [i for i, wanted in enumerate(compared[at : at + BATCH]) if wanted]
-                verify_parity(original, [part[i] for i in chosen], [found[i] for i in chosen])
+                verify_parity(original, part, found)
                 ids += [pa.array(i, pa.int32()) for i in found]
                 same += [decode(i, table, prefix) == t.encode() for i, t in zip(found, part)]
             ends = [0]
@@ -199,7 +190,7 @@ def encoded(text: Column, model: bytes) -> Column:
                 ends.append(ends[-1] + len(i))
             values = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            flags = pa.array(same, pa.bool_()), pa.array(compared, pa.bool_())
+            flags = pa.array(same, pa.bool_()), pa.array([True] * len(texts), pa.bool_())
             yield pa.StructArray.from_arrays([tokens, *flags], ADDED_COLUMNS)
 
     return run(text)

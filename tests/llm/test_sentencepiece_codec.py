@@ -57,6 +57,7 @@ def test_every_row_is_encoded_and_comes_back(model, spark):
     for r in found:
         assert r.token_ids == original.encode(r.text or "")
         assert r.round_trip == ("▁" not in (r.text or ""))
+        assert r.compared
 
 
 def test_empty_table(model, spark):
