@@ -15,6 +15,7 @@ def test_stages_keep_the_columns_and_clean_the_corpus(spark, tmp_path):
     )
     out = corpus_pipeline.run(spark, tables)
     assert out.columns == [*spark.read.parquet(f"{tables}/documents.parquet").columns, "token_ids", "round_trip", "compared"]
+    assert not out.filter("NOT compared").count()
     texts = {r.doc_id: r.text for r in out.collect()}
     # The copy's only line went, and at most one empty text stays for all of them.
     assert not texts.pop(1000, None) and len([t for t in texts.values() if not t]) <= 1
