@@ -64,9 +64,10 @@ def _line_keys(min_key_chars: int):
 def _mark_later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stream one sorted partition and mark the lines that are not first.
 
-    The partition's first run may have begun in the partition before, so its rows
-    are only marked OPEN. A HEAD row tells the first document seen of the first
-    and of the last run.
+    The partition's first run may have begun in the partition before. Its first document
+    here may then be a later one too, so that document's lines are only marked OPEN. All
+    others of the run come after it. A HEAD row tells the first document seen of the
+    first and of the last run.
     """
     last_hash, first_id, in_first_run = None, None, True
     for batch in batches:
@@ -82,7 +83,7 @@ def _mark_later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             first_ids[0] = first_id
         firsts = first_ids[run]
         is_open = np.full(len(batch), in_first_run) & (run == 0) & (goes_on or last_hash is None)
-        marks = batch.assign(kind=np.where(is_open, OPEN, DROPPED).astype(np.int32), first_id=firsts)
+        marks = batch.assign(kind=np.where(ids == firsts, OPEN, DROPPED).astype(np.int32), first_id=firsts)
         yield marks[is_open | (ids != firsts)]
         if last_hash is None:
             yield marks[:1].assign(kind=HEAD)
