@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwire.plans import paths, places
+from fleetwire.plans import paths, places, positions
 
 
 def test_cells_are_cut_downwards_without_rounding(spark):
@@ -23,6 +23,47 @@ def test_no_statistic_without_a_contrast(spark, cells):
     assert len(found) == len(cells) and all(r.z is None for r in found)
 
 
+def _holds(ring, y, x):
+    """Whether a ray from the position to the east crosses an odd number of edges."""
+    edges = zip(ring, ring[1:] + ring[:1])
+    return sum((y1 > y) != (y2 > y) and x < x1 + (x2 - x1) * (y - y1) / (y2 - y1) for (y1, x1), (y2, x2) in edges) % 2 == 1
+
+
+def test_crossings_match_brute_force(spark):
+    rng = Random(9)
+    rings = {}
+    for fence, size in enumerate([0.01, 0.02, 0.1, 0.3, 0.3, 2.0, 30.0]):
+        turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(rng.randint(4, 40)))
+        rings[fence] = [(size * rng.uniform(0.3, 1) * math.sin(t), size * rng.uniform(0.3, 1) * math.cos(t)) for t in turns]
+    rows, want = [], set()
+    for device in "ab":
+        y = x = 0.0
+        before = None
+        for i in range(300):
+            step = rng.choice([0, 0.001, 0.01, 0.05, 0.4])  # short moves within a grid cell, and jumps
+            y, x = 0.9 * y + rng.uniform(-step, step), 0.9 * x + rng.uniform(-step, step)
+            rows.append((len(rows), device, 60_000 * i, y, x))
+            now = {f for f, ring in rings.items() if _holds(ring, y, x)}
+            for f in now ^ (now if before is None else before):
+                want.add((len(rows) - 1, f, device, "enter" if f in now else "exit"))
+            before = now
+    tracks = spark.createDataFrame(rows, "message_id long, device_id string, track_ms long, latitude double, longitude double")
+    tracks = tracks.withColumn("track_time", F.timestamp_millis("track_ms"))
+    fences = [(f, f"region {f}", ring) for f, ring in rings.items()]
+    regions = spark.createDataFrame([*fences, fences[2]], "fence_id long, name string, ring array<struct<latitude:double,longitude:double>>")
+    found = [(r.message_id, r.fence_id, r.device_id, r.direction) for r in places.region_crossings(tracks, regions).collect()]
+    assert len(want) > 100 and set(found) == want and len(found) == len(want)
+    assert not places.region_crossings(tracks, regions.limit(0)).collect()
+
+
+def test_a_cell_keeps_only_the_edges_that_matter_there(spark):
+    corners = [(0.0, 0.0), (0.0, 0.3), (0.3, 0.3), (0.3, 0.0)]
+    region = spark.createDataFrame([(1, "square", corners)], "fence_id long, name string, ring array<struct<latitude:double,longitude:double>>")
+    cells = positions.region_cells(region).select("cell.y", "cell.x", F.size(positions.edges_near("cell")).alias("n"), F.exists("edges", positions.touches("cell")).alias("border"))
+    found = {(r.y, r.x): (r.n, r.border) for r in cells.collect()}
+    assert found[2, 2] == (1, False) and found[2, 0] == (2, True) and found[0, 2] == (2, True)
+
+
 def _kept(points, tolerance):
     """Indexes of the positions that stay, by plain recursion."""
     def off(p, a, b):
