@@ -15,7 +15,9 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
@@ -137,17 +139,20 @@ def build_encoder(model: bytes) -> tokenizers.Tokenizer:
     return encoder
 
 
-def decoding_table(model: bytes) -> list[bytes]:
+def decoding_table(model: bytes) -> pa.Array:
     """The UTF-8 bytes that each token id stands for."""
-    return [
+    return pa.array([
         bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARKER, " ").encode()
         for text, _, kind in read_model(model)["pieces"]
-    ]
+    ], pa.binary())
 
 
-def decode(ids: list[int], table: list[bytes], dummy_prefix: bool = True) -> bytes:
-    """The UTF-8 text of ``ids``, without the space that encoding put before it."""
-    return b"".join(map(table.__getitem__, ids))[dummy_prefix:]
+def decode(ids: pa.Array, ends: np.ndarray, table: pa.Array, dummy_prefix: bool = True) -> list[bytes]:
+    """The UTF-8 texts whose ``ids`` stop at ``ends``, each without the space that encoding put before it."""
+    pieces = table.take(ids)
+    _, offsets, joined = pieces.buffers()
+    cuts = np.frombuffer(offsets, np.int32)[np.concatenate([[0], ends])].tolist() if len(ids) else [0] * (len(ends) + 1)
+    return [bytes(joined[a:b])[dummy_prefix:] if a < b else b"" for a, b in zip(cuts, cuts[1:])]
 
 
 def verify_parity(original: sentencepiece.SentencePieceProcessor, texts: list[str], ids: list[list[int]]) -> None:
@@ -175,21 +180,26 @@ def encoded(text: Column, model: bytes) -> Column:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         encoder, table = build_encoder(model), decoding_table(model)
         original = sentencepiece.SentencePieceProcessor(model_proto=model)
-        prefix = read_model(model)["dummy_prefix"]
+        settings = read_model(model)
+        prefix = settings["dummy_prefix"]
+        only_marks = not settings["charsmap"] and not settings["collapse_spaces"]
+        if only_marks:
+            # The normaliser would only put markers in, which plain string methods do faster.
+            encoder.normalizer = None
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            ids, same = [], []
+            ids, sizes, same = [], [0], []
             for at in range(0, len(texts), BATCH):
                 part = texts[at : at + BATCH]
-                found = [e.ids for e in encoder.encode_batch_fast(part, add_special_tokens=False)]
+                marked = [t and MARKER * prefix + t.replace(" ", MARKER) for t in part] if only_marks else part
+                found = [e.ids for e in encoder.encode_batch_fast(marked, add_special_tokens=False)]
                 verify_parity(original, part, found)
-                ids += [pa.array(i, pa.int32()) for i in found]
-                same += [decode(i, table, prefix) == t.encode() for i, t in zip(found, part)]
-            ends = [0]
-            for i in ids:
-                ends.append(ends[-1] + len(i))
+                n = list(map(len, found))
+                ids.append(pa.array(np.fromiter(chain.from_iterable(found), np.int32, sum(n))))
+                sizes += n
+                same += [d == t.encode() for d, t in zip(decode(ids[-1], np.cumsum(n), table, prefix), part)]
             values = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            tokens = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
             flags = pa.array(same, pa.bool_()), pa.array([True] * len(texts), pa.bool_())
             yield pa.StructArray.from_arrays([tokens, *flags], ADDED_COLUMNS)
 

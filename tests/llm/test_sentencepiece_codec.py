@@ -1,6 +1,8 @@
 
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -60,6 +62,14 @@ def test_every_row_is_encoded_and_comes_back(model, spark):
         assert r.compared
 
 
+def test_many_texts_are_decoded_at_once(model):
+    texts = ["", "two  words", "", "日本語 🙂", "x", ""]
+    ids = [sentencepiece.SentencePieceProcessor(model_proto=model).encode(t) for t in texts]
+    ends, table = np.cumsum([len(i) for i in ids]), codec.decoding_table(model)
+    assert codec.decode(pa.array(sum(ids, []), pa.int32()), ends, table) == [t.encode() for t in texts]
+    assert codec.decode(pa.array([], pa.int32()), np.array([0, 0]), table) == [b"", b""]
+
+
 def test_empty_table(model, spark):
     assert codec.with_tokens(corpus.frame(spark, []), model).count() == 0
 
