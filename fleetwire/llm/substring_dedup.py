@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,16 +238,16 @@ def _cut(size: int):
     kind = T.StructType().add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
 
     @F.pandas_udf(kind)
-    def run(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    def run(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, runs):
+        for text, first, last in zip(texts, firsts, lasts):
             data = (text or "").encode()
-            if found is None or not len(found):
+            if first is None:
                 rows.append((data, len(data), 0, 0))
                 continue
             edges = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(edges, [r["first"] for r in found], 1)
-            np.add.at(edges, [r["last"] + size for r in found], -1)
+            np.add.at(edges, first, 1)
+            np.add.at(edges, last + size, -1)
             gone = np.cumsum(edges)[:-1] > 0
             kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
             spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
@@ -257,18 +257,25 @@ def _cut(size: int):
     return run
 
 
+def _whole(text: str) -> Column:
+    """What ``_cut`` gives for a text that loses nothing."""
+    data, none = F.coalesce(F.col(text), F.lit("")).cast("binary"), F.lit(0).cast("long")
+    return F.struct(
+        data.alias("kept"), F.octet_length(data).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans")
+    )
+
+
 def without_repeated_strings(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     """Every row of ``docs`` as ``row``, and ``cut``: remaining bytes, bytes before, removed, and removed spans.
 
     The remaining bytes may begin or end inside a character, so they are binary.
     """
     runs = stored(repeated_windows(docs, size), "repeated-runs")
-    cut = _cut(size)
     hit, clean = _rows_of(packed(docs), runs)
-    none = F.lit(None).cast(runs.schema["runs"].dataType)
+    # Whole texts stay out of Python: a second function in the same task would need a second worker.
     return (
-        join_by_row(hit, runs).select("row", cut("row.text", "runs").alias("cut"))
-        .unionAll(clean.select("row", cut("row.text", none).alias("cut")))
+        join_by_row(hit, runs).select("row", _cut(size)("row.text", "runs.first", "runs.last").alias("cut"))
+        .unionAll(clean.select("row", _whole("row.text").alias("cut")))
     )
 
 

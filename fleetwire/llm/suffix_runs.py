@@ -31,19 +31,30 @@ RANGE_SUFFIXES = 1 << 17
 MAX_RANGES = 4096
 #: Sampled suffixes for each range.
 SAMPLED = 16
+#: Strings that are copied at once while a run is coded.
+BLOCK = 4096
 
 
 def sort_run(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the rows of a byte matrix, and the prefix each shares with the one before it in that order."""
     size = strings.shape[1]
     order = np.argsort(strings.view(f"S{size}").ravel(), kind="stable")
-    ordered = strings[order]
-    differs = ordered[1:] != ordered[:-1]
-    shared = np.where(differs.any(axis=1), differs.argmax(axis=1), size)
-    return order, np.append(0, shared)[: len(order)]
+    shared = np.zeros(len(order), dtype=np.int64)
+    for at in range(1, len(order), BLOCK):
+        ordered = strings[order[at - 1 : at + BLOCK]]
+        differs = ordered[1:] != ordered[:-1]
+        shared[at : at + BLOCK] = np.where(differs.any(axis=1), differs.argmax(axis=1), size)
+    return order, shared
 
 
-def merge_front_coded(runs: list[tuple[np.ndarray, bytes]], size: int) -> Iterator[tuple[int, int]]:
+def _rests(strings: np.ndarray, rows: np.ndarray, shared: np.ndarray) -> bytes:
+    """The given rows of a byte matrix, each without its shared prefix."""
+    places = np.arange(strings.shape[1])
+    blocks = (slice(at, at + BLOCK) for at in range(0, len(rows), BLOCK))
+    return b"".join(strings[rows[b]][places >= shared[b, None]].tobytes() for b in blocks)
+
+
+def merge_front_coded(runs: list[tuple[np.ndarray, bytes | memoryview]], size: int) -> Iterator[tuple[int, int]]:
     """Run, and prefix shared with the string before, of all strings in order.
 
     Each run is the shared prefix lengths of its sorted strings and the rest of each.
@@ -109,10 +120,9 @@ def _sorted_runs(size: int, bounds: list[bytes], common: list[bytes]):
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         strings, rows, offsets = _matrix(batch.column("text").to_pylist(), size)
         order, shared = sort_run(strings)
-        strings = strings[order]
         names = strings.view(kind).ravel()
         settled = np.zeros(len(order), dtype=bool)
-        for a, b in zip(np.searchsorted(names, common), np.searchsorted(names, common, side="right")):
+        for a, b in zip(np.searchsorted(names, common, sorter=order), np.searchsorted(names, common, side="right", sorter=order)):
             settled[a:b] = True
             if a < b < len(shared):  # the string before it is now the one before the settled ones
                 shared[b] = min(shared[a], shared[b])
@@ -121,7 +131,7 @@ def _sorted_runs(size: int, bounds: list[bytes], common: list[bytes]):
             [batch.column("id").take(pa.array(rows[order])), batch.column("body").take(pa.array(rows[order])), pa.array(first.astype(np.int32))],
             ["id", "body", "first"],
         )
-        edges = [0, *np.searchsorted(names, bounds), len(names)]
+        edges = [0, *np.searchsorted(names, bounds, sorter=order), len(names)]
         groups = [(None, np.flatnonzero(settled))]
         groups += [(i, a + np.flatnonzero(~settled[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
         groups = [g for g in groups if len(g[1])]
@@ -130,7 +140,7 @@ def _sorted_runs(size: int, bounds: list[bytes], common: list[bytes]):
             lengths = shared[members].astype(np.int32)
             lengths[0] = 0
             prefixes.append(None if part is None else lengths.tobytes())
-            tails.append(None if part is None else strings[members][np.arange(size) >= lengths[:, None]].tobytes())
+            tails.append(None if part is None else _rests(strings, order[members], lengths))
         ends = np.cumsum([0, *(len(g[1]) for g in groups)]).astype(np.int32)
         held = owners.take(pa.array(np.concatenate([g[1] for g in groups])))
         return pa.RecordBatch.from_arrays(
@@ -160,8 +170,9 @@ def _sorted_runs(size: int, bounds: list[bytes], common: list[bytes]):
 
 def _merge(size: int):
     def run(table: pa.Table) -> pa.Table:
-        runs = [(np.frombuffer(s, dtype=np.int32), t) for s, t in zip(table.column("shared").to_pylist(), table.column("tails").to_pylist())]
-        merged = np.array(list(merge_front_coded(runs, size)), dtype=np.int32)
+        shared, tails = ([value.as_buffer() for value in table.column(c)] for c in ("shared", "tails"))
+        runs = [(np.frombuffer(s, dtype=np.int32), memoryview(t)) for s, t in zip(shared, tails)]
+        merged = np.fromiter(merge_front_coded(runs, size), dtype=np.dtype((np.int32, 2)))
         same = np.append(merged[1:, 1] == size, False)
         same[1:] |= merged[1:, 1] == size
         # Strings of a run keep their order, so a stable sort by run finds their owners.

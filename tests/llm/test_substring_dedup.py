@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwire.llm import substring_dedup
 from tests.llm import corpus
@@ -55,3 +56,12 @@ def test_report_and_empty_table(spark, tmp_path):
     assert Counter(map(tuple, substring_dedup.repeated_string_report(spark, folder).collect())) == brute_force(rows, 400)
     folder = corpus.write_tables(tmp_path / "b", documents=corpus.frame(spark, []))
     assert substring_dedup.repeated_string_report(spark, folder).count() == 0
+
+
+def test_only_texts_with_repeats_are_cut(spark, monkeypatch):
+    """Whole texts take no worker for a function that has nothing to remove."""
+    kind = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
+    monkeypatch.setattr(substring_dedup, "_cut", lambda size: lambda *columns: F.raise_error(F.lit("nothing to cut")).cast(kind))
+    rows = [(1, "é" + corpus.words(random.Random(5), 200)), (2, ""), (3, None), (None, "short")]
+    found = substring_dedup.without_repeated_strings(corpus.frame(spark, rows)).select("row.doc_id", "cut.*").collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found) == brute_force(rows, 400)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -28,6 +29,18 @@ def test_merge_gives_order_and_shared_prefixes(k):
         assert shared == next((i for i in range(size) if a[i] != b[i]), size)
 
 
+def test_sorting_a_run_does_not_copy_it():
+    strings = np.random.default_rng(3).integers(97, 99, size=(40_000, 400), dtype=np.uint8)
+    tracemalloc.start()
+    order, shared = suffix_runs.sort_run(strings)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < strings.nbytes / 2
+    ordered = [strings[i].tobytes() for i in order]
+    assert ordered == sorted(ordered)
+    assert all(a[:n] == b[:n] and a[n] != b[n] for a, b, n in zip(ordered, ordered[1:], shared[1:]))
+
+
 def test_no_runs():
     assert list(suffix_runs.merge_front_coded([], 5)) == []
 
