device_encounters: send each position to half of its neighbouring cells

Symptom: finding devices that met wrote and read several times more shuffle data than the positions themselves take.
Evidence: 1.8 million positions became 9.2 million rows before the join, because every position was copied into all cells of space and time around it.
Fix: of two neighbouring cells only one now sends its positions to the other, so a pair still shares a cell and is compared once; repeated, missing and far-off positions are treated as before.
Effect: at 1 GB of input CPU 1338 -> 944 s, shuffle 4.78 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 91 -> 56 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6870 -> 4715 s, shuffle 29.95 -> 21.78 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 111 -> 77 s, peak JVM execution memory of a task 472 -> 338 MB; with hot keys, at 1 GB of input CPU 1304 -> 820 s, shuffle 4.78 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 88 -> 49 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,36 +25,52 @@ def _place(latitude: str, longitude: str) -> dict[str, Column]:
     return {"x": radius * F.cos(lat) * F.cos(lon), "y": radius * F.cos(lat) * F.sin(lon), "z": radius * F.sin(lat)}
 
 
+def _cell(axis: str, near: float, shift: float = 0) -> Column:
+    return F.floor((F.col(axis) + shift) / (CELL_WIDTH * near))
+
+
+def _home(reach: dict[str, float]) -> Column:
+    return F.xxhash64(*(_cell(axis, near) for axis, near in reach.items()))
+
+
+def visits(placed: DataFrame, reach: dict[str, float]) -> DataFrame:
+    """Each position in its own cell and, as a visitor, in those that its surroundings touch.
+
+    Of two neighbouring cells only the one with the lower hash sends visitors to the other, so
+    two positions near each other still share a cell and half of the copies are saved.
+    """
+    around = placed.withColumn("home", _home(reach))
+    for axis, near in reach.items():
+        around = around.withColumn(f"{axis}_cell", F.explode(F.sequence(_cell(axis, near, -near), _cell(axis, near, near))))
+    around = around.withColumn("cell", F.xxhash64(*(f"{axis}_cell" for axis in reach))).filter(F.col("cell") >= F.col("home"))
+    return around.select("cell", (F.col("cell") > F.col("home")).alias("is_visitor"), *placed.columns)
+
+
 def encounters(positions: DataFrame, near_ft: float = NEAR_FT, near_ms: int = NEAR_MS) -> DataFrame:
     """Pairs of devices that came within ``near_ft`` and ``near_ms`` of each other.
 
     ``positions`` holds ``device_id, track_ms, latitude, longitude``. Space and time are cut
-    into cells ``CELL_WIDTH`` times as wide as what counts as near. Each position is joined, from the cells
-    that its surroundings touch, with the positions that lie there, so the join grows with
+    into cells ``CELL_WIDTH`` times as wide as what counts as near. Each position is joined with
+    those of its own cell and with their visitors, so the join grows with
     what is near each position and not with all of them. Cells are compared by hash; what
     meets by a collision is too far apart to count. Repeated positions change nothing.
     """
     reach = {"x": near_ft + 1, "y": near_ft + 1, "z": near_ft + 1, "track_ms": near_ms}  # a foot for rounding
     placed = positions.dropna().distinct().withColumns(_place("latitude", "longitude"))
+    here = placed.select(_home(reach).alias("cell"), *(F.col(c).alias(f"a_{c}") for c in positions.columns))
+    around = visits(placed, reach).select("cell", "is_visitor", *(F.col(c).alias(f"b_{c}") for c in positions.columns))
 
-    def cell(axis: str, shift: float = 0) -> Column:
-        return F.floor((F.col(axis) + shift) / (CELL_WIDTH * reach[axis]))
-
-    here = placed.select(F.xxhash64(*(cell(a) for a in reach)).alias("cell"), *(F.col(c).alias(f"a_{c}") for c in positions.columns))
-    around = placed
-    for axis, near in reach.items():
-        around = around.withColumn(f"{axis}_cell", F.explode(F.sequence(cell(axis, -near), cell(axis, near))))
-    around = around.select(F.xxhash64(*(f"{a}_cell" for a in reach)).alias("cell"), *(F.col(c).alias(f"b_{c}") for c in positions.columns))
-
+    a, b = F.col("a_device_id"), F.col("b_device_id")
     feet = geo.haversine_ft("a_latitude", "a_longitude", "b_latitude", "b_longitude")
     met = (
         # One position in many cells compresses well, so sizes on disk mislead the choice of a broadcast.
         here.join(around.hint("merge"), "cell")
-        .filter((F.col("a_device_id") < F.col("b_device_id")) & (F.abs(F.col("a_track_ms") - F.col("b_track_ms")) <= near_ms))
+        # Positions of one cell find each other from both sides, a visitor is found from one side only.
+        .filter(((a < b) | (F.col("is_visitor") & (a > b))) & (F.abs(F.col("a_track_ms") - F.col("b_track_ms")) <= near_ms))
         .withColumn("feet", feet)
         .filter(F.col("feet") <= near_ft)
     )
-    return met.groupBy(F.col("a_device_id").alias("device_a"), F.col("b_device_id").alias("device_b")).agg(
+    return met.groupBy(F.least(a, b).alias("device_a"), F.greatest(a, b).alias("device_b")).agg(
         F.timestamp_millis(F.min(F.least("a_track_ms", "b_track_ms"))).alias("first_met_at"),
         F.timestamp_millis(F.max(F.greatest("a_track_ms", "b_track_ms"))).alias("last_met_at"),
         F.min("feet").alias("min_distance_ft"),

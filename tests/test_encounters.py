@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetwire.plans.encounters import encounters
+from fleetwire.plans.encounters import encounters, visits
 
 
 def feet(a, b) -> float:
@@ -41,3 +41,21 @@ def test_equals_all_pairs_also_at_poles_and_date_line(spark):
 
 def test_no_positions(spark):
     assert encounters(spark.createDataFrame([], "device_id string, track_ms long, latitude double, longitude double")).count() == 0
+
+
+def test_only_one_of_two_neighbouring_cells_sends_its_positions(spark):
+    # Made-up places on a line; cells are four wide and end at 0, 4, 8 and so on.
+    rows = [(at,) for border in range(0, 400, 4) for at in (border - 0.25, border + 0.25)]
+    found = visits(spark.createDataFrame(rows, "x double"), {"x": 1.0}).collect()
+    assert sum(not r.is_visitor for r in found) == len(rows) == 200
+    senders = [r.x for r in found if r.is_visitor]
+    assert sorted(round(x / 4) * 4 for x in senders) == list(range(0, 400, 4))
+
+
+def test_repeated_and_missing_positions(spark):
+    near = [("A", 0, 10.0, 20.0), ("B", 30_000, 10.0001, 20.0), ("B", 90_000, 10.0, 20.0)]
+    odd = [("C", None, 10.0, 20.0), (None, 0, 10.0, 20.0), ("C", 0, None, 20.0), ("C", 0, 10.0, None)]
+    columns = "device_id string, track_ms long, latitude double, longitude double"
+    once = encounters(spark.createDataFrame(near, columns)).collect()
+    assert encounters(spark.createDataFrame(near * 3 + odd, columns)).collect() == once
+    assert [(r.device_a, r.device_b) for r in once] == [("A", "B")]
