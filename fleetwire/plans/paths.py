simplified_trip_paths: number trips and rows together, finish short trips at once

Symptom: drawing trips as short lines read the messages twice and wrote, read and simplified the same positions again and again.
Evidence: over 2.0 million messages the job read 15.1 million rows. Numbering rows after numbering trips repeated the scan, every trip went through a pass meant for those too long for one task, and counting the kept positions ran the simplification twice.
Fix: trips and rows are numbered in one go, only trips too long for one task are cut in passes, and the kept positions are stored before they are counted.
Effect: at 1 GB of input CPU 1214 -> 887 s, shuffle 4.75 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.02 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5665 -> 3889 s, shuffle 30.61 -> 19.83 GB, spill 0.22 -> 0.00 GB, read 32.99 -> 23.38 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1263 -> 906 s, shuffle 4.75 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.02 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,8 +3,8 @@
 A trip keeps its ends. Between two neighbouring kept positions, the one farthest from the
 line that joins them is kept too if it lies beyond the tolerance, and both sides are treated
 alike until nothing more is kept. Each stretch between kept positions is independent of all
-others. Stretches that fit a task are finished there; longer ones are first split by Spark,
-all of them at once in each pass, so no trip has to fit a task.
+others. Trips that fit a task are finished there; longer ones are first split by Spark into
+stretches that do, all of them at once in each pass, so no trip has to fit a task.
 """
 
 from __future__ import annotations
@@ -44,9 +44,7 @@ def _every_row(previous: Column, row: Column) -> Column:
 
 def numbered_trips(tracks: DataFrame) -> DataFrame:
     """Reports with their trip (``session_no``) and their place in the device's sequence (``row_no``)."""
-    rows = S.with_chunk(sessions(tracks), "track_ms")
-    rows = S.with_run_numbers(rows, ["device_id"], ["track_ms", "message_id"], ["track_ms"], _every_row, "row_no")
-    return rows.select(*_KEPT_COLUMNS)
+    return sessions(tracks, place="row_no").select(*_KEPT_COLUMNS)
 
 
 def _distance() -> Column:
@@ -93,20 +91,24 @@ def _kept(rows: pd.DataFrame, starts: np.ndarray, tolerance: float) -> np.ndarra
     return kept
 
 
-def _finish(tolerance: float):
-    """Task over rows sorted by stretch: the kept ones. A stretch may go on in the next batch."""
+def _finish(tolerance: float, key: list[str] = _STRETCH):
+    """Task over rows sorted by ``key``: the kept ones. A stretch or trip may go on in the next batch.
+
+    Stretches come without their ends, which every row names. Whole trips come with them.
+    """
+    finished = _kept if key == _STRETCH else _kept_of_trips
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = []
         for batch in chain(batches, [None]):
             if batch is not None and not len(batch):
                 continue
-            if waiting and (batch is None or _stretch(waiting[-1], -1) != _stretch(batch, 0) or _changes(batch).any()):
+            if waiting and (batch is None or _group(waiting[-1], key, -1) != _group(batch, key, 0) or _changes(batch, key).any()):
                 rows = pd.concat([*waiting, *([] if batch is None else [batch])], ignore_index=True)
-                starts = np.flatnonzero(np.append(True, _changes(rows)))
+                starts = np.flatnonzero(np.append(True, _changes(rows, key)))
                 whole = len(rows) if batch is None else starts[-1]
                 starts = starts if batch is None else starts[:-1]
-                yield rows.loc[:whole - 1, _KEPT_COLUMNS][_kept(rows[:whole], starts, tolerance)]
+                yield rows.loc[:whole - 1, _KEPT_COLUMNS][finished(rows[:whole], starts, tolerance)]
                 waiting = [rows[whole:]]
             elif batch is not None:
                 waiting.append(batch)
@@ -114,13 +116,26 @@ def _finish(tolerance: float):
     return run
 
 
-def _stretch(rows: pd.DataFrame, i: int) -> tuple:
-    return tuple(rows[c].iloc[i] for c in _STRETCH)
+def _kept_of_trips(rows: pd.DataFrame, starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which positions of whole trips stay. ``starts`` are the trips' first rows."""
+    sizes = np.diff(np.append(starts, len(rows)))
+    ends = {"a": starts, "b": starts + sizes - 1}
+    kept = np.zeros(len(rows), dtype=bool)
+    kept[[*ends["a"], *ends["b"]]] = True
+    between = np.flatnonzero(~kept)
+    trip = np.repeat(np.arange(len(starts)), sizes)[between]
+    sides = {f"{side}_{c}": rows[c].to_numpy()[at][trip] for side, at in ends.items() for c in ("latitude", "longitude")}
+    kept[between] = _kept(rows.iloc[between].assign(**sides), np.flatnonzero(np.diff(trip, prepend=-1)), tolerance)
+    return kept
+
+
+def _group(rows: pd.DataFrame, key: list[str], i: int) -> tuple:
+    return tuple(rows[c].iloc[i] for c in key)
 
 
-def _changes(rows: pd.DataFrame) -> np.ndarray:
-    """For each row but the first, whether it belongs to another stretch than the row before."""
-    return np.logical_or.reduce([rows[c].to_numpy()[1:] != rows[c].to_numpy()[:-1] for c in _STRETCH])
+def _changes(rows: pd.DataFrame, key: list[str]) -> np.ndarray:
+    """For each row but the first, whether it belongs to another group than the row before."""
+    return np.logical_or.reduce([rows[c].to_numpy()[1:] != rows[c].to_numpy()[:-1] for c in key])
 
 
 def _split(stretches: DataFrame, tolerance: float) -> DataFrame:
@@ -143,11 +158,13 @@ def _split(stretches: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def simplified(rows: DataFrame, folder: str, tolerance: float = TOLERANCE, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
-    """The kept rows of ``numbered_trips``, with ``pos`` counting them within their trip.
+def _finished(rows: DataFrame, tolerance: float, key: list[str]) -> DataFrame:
+    """The kept ones of ``rows``, which are stretches or whole trips that fit a task."""
+    return rows.repartition(*key).sortWithinPartitions(*key, "row_no").mapInPandas(_finish(tolerance, key), _KEPT)
 
-    ``rows`` is read twice, so pass a stored table. ``folder`` takes what each pass leaves.
-    """
+
+def _finished_in_passes(rows: DataFrame, folder: str, tolerance: float, stretch_rows: int) -> DataFrame:
+    """The kept rows of trips that are too long for a task. ``folder`` takes what each pass leaves."""
     spark, point = rows.sparkSession, F.struct(*_POINT)
     ends = rows.groupBy(*_TRIP).agg(F.min_by(point, "row_no").alias("a"), F.max_by(point, "row_no").alias("b"))
     step, kept, short = rows.join(ends, _TRIP), [], []
@@ -165,9 +182,26 @@ def simplified(rows: DataFrame, folder: str, tolerance: float = TOLERANCE, stret
         step = _split(long, tolerance)
     sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in _POINT]
     rest = reduce(DataFrame.unionAll, short).select(*_KEPT_COLUMNS, *sides)
-    by_stretch = rest.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "row_no")
-    finished = by_stretch.mapInPandas(_finish(tolerance), _KEPT)
-    everything = S.with_chunk(reduce(DataFrame.unionAll, kept).unionAll(finished), "row_no", NUMBERED)
+    return reduce(DataFrame.unionAll, kept).unionAll(_finished(rest, tolerance, _STRETCH))
+
+
+def simplified(rows: DataFrame, folder: str, tolerance: float = TOLERANCE, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """The kept rows of ``numbered_trips``, with ``pos`` counting them within their trip.
+
+    ``rows`` is read twice, so pass a stored table. ``folder`` takes intermediate results.
+    """
+    spark = rows.sparkSession
+    is_long = F.max("row_no") - F.min("row_no") > stretch_rows
+    rows.groupBy(*_TRIP).agg(is_long.alias("is_long")).filter("is_long").select(*_TRIP).write.parquet(f"{folder}/long_trips")
+    long_trips = spark.read.schema(rows.select(*_TRIP).schema).parquet(f"{folder}/long_trips")
+    if long_trips.isEmpty():
+        kept = _finished(rows, tolerance, _TRIP)
+    else:
+        in_passes = _finished_in_passes(rows.join(long_trips, _TRIP, "left_semi"), folder, tolerance, stretch_rows)
+        kept = _finished(rows.join(long_trips, _TRIP, "left_anti"), tolerance, _TRIP).unionAll(in_passes)
+    # Numbering reads its input twice.
+    kept.write.parquet(f"{folder}/kept")
+    everything = S.with_chunk(spark.read.schema(_KEPT).parquet(f"{folder}/kept"), "row_no", NUMBERED)
     return S.with_run_numbers(everything, _TRIP, ["row_no"], ["row_no"], _every_row, "pos").select(
         *_TRIP, "pos", "message_id", "latitude", "longitude"
     )

@@ -103,6 +103,31 @@ def test_simplified_trips_match_brute_force(spark, tmp_path, stretch_rows):
     assert {(r.device_id, r.session_no, r.pos, r.message_id) for r in found} == want and len(found) == len(want)
 
 
+def test_only_trips_too_long_for_a_task_are_cut_in_passes(spark, tmp_path):
+    # Made-up zigzags; every position stays.
+    lengths = {"a": 1, "b": 2, "c": 8, "d": 9}
+    rows = [(device, 1, i + 1, 100 * n + i, float(i % 2), float(i)) for device, n in lengths.items() for i in range(n)]
+    spark.createDataFrame(rows, paths._KEPT).write.parquet(f"{tmp_path}/trips")
+    found = paths.simplified(spark.read.parquet(f"{tmp_path}/trips"), f"{tmp_path}/passes", 0.1, 7).collect()
+    assert sorted((r.device_id, r.pos, r.message_id) for r in found) == [(r[0], r[2], r[3]) for r in rows]
+    assert {r.device_id for r in spark.read.parquet(f"{tmp_path}/passes/pass=0").collect()} == {"d"}
+
+
+def test_trips_and_their_rows_are_numbered_from_one_reading(spark, tmp_path):
+    minute = 60_000
+    # Reports in order: without a time, at equal times, after pauses, and in other chunks of time.
+    times = [None, None, 0, 0, minute, 7 * minute, 9 * minute, 12 * minute, 40 * minute, 41 * minute]
+    trips = [1, 2, 3, 3, 3, 4, 4, 4, 5, 5]
+    rows = [(10 * i + k, device, t, 1.0, 2.0) for k, device in enumerate("xy") for i, t in enumerate(times)]
+    columns = "message_id long, device_id string, track_ms long, latitude double, longitude double"
+    spark.createDataFrame(rows * 2, columns).write.parquet(f"{tmp_path}/tracks")
+    numbered = paths.numbered_trips(spark.read.parquet(f"{tmp_path}/tracks").distinct())
+    found = sorted((r.device_id, r.row_no, r.session_no, r.message_id) for r in numbered.collect())
+    assert found == [(device, i + 1, trip, 10 * i + k) for k, device in enumerate("xy") for i, trip in enumerate(trips)]
+    ran = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 1
+
+
 def test_trips_may_go_on_in_the_next_batch():
     rng = Random(3)
     trips = {trip: [(rng.uniform(0, 9), rng.uniform(0, 9)) for _ in range(n)] for trip, n in enumerate([3, 40, 4, 4, 25])}
